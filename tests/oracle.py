@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -50,8 +51,10 @@ def _plain(v):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _plain(x)) for k, x in v.items()))
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
+    if isinstance(v, dt.datetime):
+        return int(pd.Timestamp(v).tz_localize(None).value // 1000) if v.tzinfo is None else int(pd.Timestamp(v).tz_convert("UTC").tz_localize(None).value // 1000)
+    if isinstance(v, dt.date):
+        return int(pd.Timestamp(v).value // 1000)
     return v
 
 

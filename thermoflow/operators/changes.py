@@ -32,9 +32,9 @@ def flag_changes(
     changed.  ``value_col`` must not be null.
     """
     value_type = rows.schema[value_col].dataType
-    chunked = rows.withColumn(
-        "_chunk", F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_seconds * 1_000_000)).cast("long")
-    )
+    micros = F.unix_micros(F.col(time_col))
+    chunk_us = F.lit(chunk_seconds * 1_000_000)
+    chunked = rows.withColumn("_chunk", F.call_function("div", micros - F.pmod(micros, chunk_us), chunk_us))
     in_chunk = Window.partitionBy(*key_cols, "_chunk").orderBy(time_col, *tiebreak_cols)
     with_prev = chunked.withColumns(
         {

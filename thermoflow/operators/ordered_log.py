@@ -21,7 +21,7 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
 def order_bucket(order_col: str, bucket_width: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
+    return F.expr(f"({order_col} - pmod({order_col}, {int(bucket_width)})) div {int(bucket_width)}")
 
 
 def with_prior_max(

@@ -126,15 +126,3 @@ def gauge_means(
         {"type": ROOM_SENSORS, "host": ROOM_SENSORS},
     )
     return S.name_result(S.downsample_mean(gauges, every_seconds, stop), "mean")
-
-
-def retention_job(
-    spark: SparkSession,
-    folder: str,
-    now: dt.datetime = PANEL_STOP,
-    retention: dt.timedelta = dt.timedelta(days=7),
-) -> DataFrame:
-    """The bucket after retention: points with ``time_ns >= now - retention``."""
-    from thermoflow.sinks.bucket import retained
-
-    return retained(points(spark, folder), now - retention).select(*POINT_COLUMNS)
