@@ -75,20 +75,14 @@ def last_not_null(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def room_stat_panels(
-    spark: SparkSession,
-    folder: str,
-    start: dt.datetime = PANEL_START,
-    stop: dt.datetime = PANEL_STOP,
-    every_seconds: int = 60,
-) -> DataFrame:
+def room_panels(points_df: DataFrame, start: dt.datetime, stop: dt.datetime, every_seconds: int = 60) -> DataFrame:
     """Current value and colour of the two room panels (sensors 27 and 34).
 
     Per panel: the points of its sensor (``type`` and ``host`` both equal to the
     sensor id), downsampled by mean, then the latest window of each series.
     Both panels come from one scan; the panel is a column.
     """
-    recent = S.time_range(S.filter_measurement(points(spark, folder), TEMPERATURE), start, stop)
+    recent = S.time_range(S.filter_measurement(points_df, TEMPERATURE), start, stop)
     type_tag = F.try_element_at(F.col("tags"), F.lit("type"))
     host_tag = F.try_element_at(F.col("tags"), F.lit("host"))
     panels = recent.where(type_tag.isin(ROOM_SENSORS) & (type_tag == host_tag)).withColumn("panel", type_tag)
@@ -97,6 +91,27 @@ def room_stat_panels(
     return latest.select("panel", "series", "field", "time", "value", S.threshold_color(F.col("value")).alias("color"))
 
 
+def history_panel(points_df: DataFrame, start: dt.datetime, stop: dt.datetime, every_seconds: int = 60) -> DataFrame:
+    """Per-window means of the sensor 27 and 34 temperature series for the history panel."""
+    temps = S.filter_tags_any(
+        S.time_range(S.filter_measurement(points_df, TEMPERATURE), start, stop),
+        {"type": ROOM_SENSORS, "host": ROOM_SENSORS},
+    )
+    means = S.downsample_mean(temps, every_seconds, stop, ["series", "field"])
+    return S.name_result(means, "mean")
+
+
+def room_stat_panels(
+    spark: SparkSession,
+    folder: str,
+    start: dt.datetime = PANEL_START,
+    stop: dt.datetime = PANEL_STOP,
+    every_seconds: int = 60,
+) -> DataFrame:
+    """Current temperature and colour of the room panels over the last 30 minutes."""
+    return room_panels(points(spark, folder), start, stop, every_seconds)
+
+
 def temperatures_over_time(
     spark: SparkSession,
     folder: str,
@@ -104,13 +119,8 @@ def temperatures_over_time(
     stop: dt.datetime = PANEL_STOP,
     every_seconds: int = 60,
 ) -> DataFrame:
-    """Per-minute means of the sensor 27 and 34 temperature series for the history panel."""
-    temps = S.filter_tags_any(
-        S.time_range(S.filter_measurement(points(spark, folder), TEMPERATURE), start, stop),
-        {"type": ROOM_SENSORS, "host": ROOM_SENSORS},
-    )
-    means = S.downsample_mean(temps, every_seconds, stop, ["series", "field"])
-    return S.name_result(means, "mean")
+    """Per-minute means of the sensor 27 and 34 temperature series over the last 30 minutes."""
+    return history_panel(points(spark, folder), start, stop, every_seconds)
 
 
 def gauge_means(
