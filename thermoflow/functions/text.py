@@ -5,7 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:E(-?[0-9]+))?$"
+_NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$"
+
+
+def shortest_text(value: Column) -> Column:
+    """The JVM's text of a double, shortened where a shorter form reads back the same.
+
+    Before Java 19, ``Double.toString`` sometimes prints one or two digits more
+    than needed (2^-24 prints as 5.9604644775390625E-8).  When the text has 16
+    or more significant digits, forms with 14 to 17 digits are tried and the
+    shortest one that parses back to the same double wins; subnormal values
+    also try 1 to 3 digits.
+    """
+    v = value.cast("double")
+    text = v.cast("string")
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
+    significant = F.length(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", ""))
+    shortened = text
+    for digits in (17, 16, 15, 14):
+        candidate = F.format_string(f"%.{digits - 1}e", v)
+        shortened = F.when((significant > digits) & (candidate.cast("double") == v), candidate).otherwise(shortened)
+    # Subnormal doubles can print with a spare digit even when short (4.9E-324 for 5e-324).
+    tiny = text
+    for digits in (3, 2, 1):
+        candidate = F.format_string(f"%.{digits - 1}e", v)
+        tiny = F.when((significant > digits) & (candidate.cast("double") == v), candidate).otherwise(tiny)
+    subnormal = (F.abs(v) < F.lit(2.2250738585072014e-308)) & (v != 0)
+    return F.when(significant >= 16, shortened).when(subnormal, tiny).otherwise(text)
 
 
 def plain_decimal(value: Column) -> Column:
@@ -17,7 +43,7 @@ def plain_decimal(value: Column) -> Column:
     scientific notation is expanded into plain digits.  NaN and infinities keep
     their JVM names.
     """
-    text = value.cast("double").cast("string")
+    text = shortest_text(value)
     sign = F.regexp_extract(text, _NUMBER, 1)
     whole = F.regexp_extract(text, _NUMBER, 2)
     frac = F.regexp_extract(text, _NUMBER, 3)
