@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.functions.bind import let
+
 # Regular expressions over upper-case hex text.  A varint is up to N-1 bytes
 # with the continuation bit set followed by one byte without it.
 _CONT_BYTE = "[89A-F][0-9A-F]"
@@ -95,28 +97,38 @@ def float_to_bits(value: Column) -> Column:
 
     NaN maps to the canonical quiet NaN 0x7FC00000, as Java's ``floatToIntBits``.
     """
-    v = value.cast("float").cast("double")
-    a = F.abs(v)
-    negative = (v < 0) | ((v == 0) & (v.cast("string") == "-0.0"))
-    sign = F.when(negative, F.lit(1 << 31).cast("long")).otherwise(F.lit(0).cast("long"))
-    e0 = F.floor(F.log2(a)).cast("int")
-    # log2 may be off by one next to a power of two; correct it exactly.
-    e1 = (
-        F.when(F.pow(F.lit(2.0), e0.cast("double")) > a, e0 - 1)
-        .when(F.pow(F.lit(2.0), (e0 + 1).cast("double")) <= a, e0 + 1)
-        .otherwise(e0)
-    )
-    normal_bits = F.shiftleft((e1 + 127).cast("long"), 23).bitwiseOR(
-        (a / F.pow(F.lit(2.0), e1.cast("double")) * 8388608.0 - 8388608.0).cast("long")
-    )
-    subnormal_bits = (a * F.pow(F.lit(2.0), F.lit(149.0))).cast("long")
-    magnitude_bits = (
-        F.when(a == 0, F.lit(0).cast("long"))
-        .when(a == float("inf"), F.lit(0x7F800000).cast("long"))
-        .when(e1 < -126, subnormal_bits)
-        .otherwise(normal_bits)
-    )
-    return F.when(F.isnan(v), F.lit(0x7FC00000).cast("long")).otherwise(sign.bitwiseOR(magnitude_bits))
+
+    def from_magnitude(v: Column) -> Column:
+        a = F.abs(v)
+        negative = (v < 0) | ((v == 0) & (v.cast("string") == "-0.0"))
+        sign = F.when(negative, F.lit(1 << 31).cast("long")).otherwise(F.lit(0).cast("long"))
+
+        def from_exponent(e0: Column) -> Column:
+            # log2 may be off by one next to a power of two; correct it exactly.
+            e1 = (
+                F.when(F.pow(F.lit(2.0), e0.cast("double")) > a, e0 - 1)
+                .when(F.pow(F.lit(2.0), (e0 + 1).cast("double")) <= a, e0 + 1)
+                .otherwise(e0)
+            )
+
+            def assemble(e: Column) -> Column:
+                normal_bits = F.shiftleft((e + 127).cast("long"), 23).bitwiseOR(
+                    (a / F.pow(F.lit(2.0), e.cast("double")) * 8388608.0 - 8388608.0).cast("long")
+                )
+                subnormal_bits = (a * F.pow(F.lit(2.0), F.lit(149.0))).cast("long")
+                magnitude_bits = (
+                    F.when(a == 0, F.lit(0).cast("long"))
+                    .when(a == float("inf"), F.lit(0x7F800000).cast("long"))
+                    .when(e < -126, subnormal_bits)
+                    .otherwise(normal_bits)
+                )
+                return F.when(F.isnan(v), F.lit(0x7FC00000).cast("long")).otherwise(sign.bitwiseOR(magnitude_bits))
+
+            return let(e1, assemble)
+
+        return let(F.floor(F.log2(a)).try_cast("int"), from_exponent)
+
+    return let(value.cast("float").cast("double"), from_magnitude)
 
 
 def _byte_hex(byte_value: Column) -> Column:
@@ -125,26 +137,35 @@ def _byte_hex(byte_value: Column) -> Column:
 
 def float_to_le_hex(value: Column) -> Column:
     """8 hex characters of the little-endian bytes of a float."""
-    bits = float_to_bits(value)
-    return F.concat(*[_byte_hex(F.shiftright(bits, 8 * k).bitwiseAND(255)) for k in range(4)])
+    return let(
+        float_to_bits(value),
+        lambda bits: F.concat(*[_byte_hex(F.shiftright(bits, 8 * k).bitwiseAND(255)) for k in range(4)]),
+    )
 
 
 def varint_hex(unsigned: Column) -> Column:
     """Hex text of the base-128 varint of an unsigned long (given as a signed long)."""
-    n_bytes = F.lit(1)
-    for k in range(1, 9):
-        n_bytes = n_bytes + F.when((unsigned < 0) | (unsigned >= F.lit(1 << (7 * k))), 1).otherwise(0)
-    # A negative long has its top bit set and needs all 10 bytes.
-    n_bytes = n_bytes + F.when(unsigned < 0, 1).otherwise(0)
-    pieces = F.transform(
-        F.sequence(F.lit(0), n_bytes - 1),
-        lambda i: _byte_hex(
-            _shift_right_unsigned(unsigned, i * 7)
-            .bitwiseAND(127)
-            .bitwiseOR(F.when(i < n_bytes - 1, 128).otherwise(0))
-        ),
-    )
-    return F.array_join(pieces, "")
+
+    def render(u: Column) -> Column:
+        n_bytes = F.lit(1)
+        for k in range(1, 9):
+            n_bytes = n_bytes + F.when((u < 0) | (u >= F.lit(1 << (7 * k))), 1).otherwise(0)
+        # A negative long has its top bit set and needs all 10 bytes.
+        n_bytes = n_bytes + F.when(u < 0, 1).otherwise(0)
+        return let(
+            n_bytes,
+            lambda n: F.array_join(
+                F.transform(
+                    F.sequence(F.lit(0), n - 1),
+                    lambda i: _byte_hex(
+                        _shift_right_unsigned(u, i * 7).bitwiseAND(127).bitwiseOR(F.when(i < n - 1, 128).otherwise(0))
+                    ),
+                ),
+                "",
+            ),
+        )
+
+    return let(unsigned, render)
 
 
 def encode_frame(schema_id: Column, name: Column, sensor_id: Column, temperature: Column, datetime: Column) -> Column:

@@ -61,20 +61,19 @@ def _write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 
 
 def step(
-    records: DataFrame,
-    registry: DataFrame,
+    decoded: DataFrame,
     partition_clock: DataFrame,
     open_partials: DataFrame,
     clock: DataFrame,
     seconds: int = avg.WINDOW_SECONDS,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """One micro-batch of the average job over its state.
 
-    Returns ``(averages, rejects, partition_clock, open_partials, clock)``:
-    the averages of windows closed by this batch, the undecodable records, and
-    the new state.
+    ``decoded`` is the batch's records after ``decode_readings``.  Returns
+    ``(averages, rejects, partition_clock, open_partials, clock, partials)``:
+    the averages of windows closed by this batch, the undecodable records, the
+    new state, and the merged partials that the averages and open state share.
     """
-    decoded = decode_readings(records, registry)
     rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "reject_reason"
     )
@@ -117,7 +116,7 @@ def step(
         .groupBy("partition")
         .agg(F.max("high").alias("high"))
     )
-    return averages, rejects, new_partition_clock, still_open, new_clock
+    return averages, rejects, new_partition_clock, still_open, new_clock, partials
 
 
 class AverageBatchWriter:
@@ -138,19 +137,21 @@ class AverageBatchWriter:
         spark = records.sparkSession
         root = self.state_root
         registry = spark.read.parquet(self.registry_path)
-        averages, rejects, partition_clock, open_partials, clock = step(
-            records,
-            registry,
+        # The batch is decoded once and shared by every output of the step.
+        decoded = decode_readings(records, registry).persist()
+        averages, rejects, partition_clock, open_partials, clock, partials = step(
+            decoded,
             _read_version(spark, root, "partition_clock", batch_id - 1, CLOCK_SCHEMA),
             _read_version(spark, root, "open_partials", batch_id - 1, PARTIAL_SCHEMA),
             _read_version(spark, root, "clock", batch_id - 1, GLOBAL_SCHEMA),
         )
-        # State first, into this batch id's versions; a replay rewrites them.
-        _write_version(partition_clock, root, "partition_clock", batch_id)
-        _write_version(open_partials, root, "open_partials", batch_id)
-        _write_version(clock, root, "clock", batch_id)
+        partials.persist()
         averages = averages.persist()
         try:
+            # State first, into this batch id's versions; a replay rewrites them.
+            _write_version(partition_clock, root, "partition_clock", batch_id)
+            _write_version(open_partials, root, "open_partials", batch_id)
+            _write_version(clock, root, "clock", batch_id)
             averages.write.mode("overwrite").parquet(f"{self.out}/averages/batch={batch_id}")
             framed = to_topic_rows(encode_records(averages, AVERAGE_SCHEMA_ID), AVERAGE_TOPIC)
             framed.write.mode("overwrite").parquet(f"{self.out}/average_topic/batch={batch_id}")
@@ -162,6 +163,8 @@ class AverageBatchWriter:
                 ).save()
         finally:
             averages.unpersist()
+            partials.unpersist()
+            decoded.unpersist()
 
 
 def start_average_stream(
