@@ -14,7 +14,7 @@ import pandas as pd
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "thermoflow", "plans")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 

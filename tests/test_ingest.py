@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, reference_sql, run_duckdb
+from oracle import assert_same_rows, query_sql, run_duckdb
 from plain_python import fahrenheit
 from thermoflow.functions.temperature import to_fahrenheit
 from thermoflow.plans import ingest
@@ -22,11 +22,11 @@ SQL_QUERIES = [
 
 @pytest.mark.parametrize("name,query,key", SQL_QUERIES, ids=[q[0] for q in SQL_QUERIES])
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, query, key, table_set):
+def test_matches_its_sql(spark, data_root, name, query, key, table_set):
     folder = os.path.join(data_root, table_set)
     # Means of doubles depend on summation order in their last bits.
     rel = 1e-12 if name == "device_to_panel" else 0.0
-    assert_same_rows(query(spark, folder), run_duckdb(folder, reference_sql(name)), key, rel=rel)
+    assert_same_rows(query(spark, folder), run_duckdb(folder, query_sql(name)), key, rel=rel)
 
 
 def test_fahrenheit_is_bit_exact(spark):
