@@ -37,7 +37,9 @@ def with_prior_max(
     "Earlier" means a lower ``order_col`` within the same ``log_keys``; the
     first row of a log gets null.  Rows must have distinct order values per log.
     """
-    bucketed = df.withColumn("_bucket", order_bucket(order_col, bucket_width))
+    # One exchange on (log, range) feeds the per-range maxima, the join back and
+    # the finishing window, so the input is computed and shuffled once.
+    bucketed = df.withColumn("_bucket", order_bucket(order_col, bucket_width)).repartition(*log_keys, "_bucket")
     per_bucket = bucketed.groupBy(*log_keys, "_bucket").agg(F.max(value_col).alias("_bucket_max"))
     earlier_buckets = Window.partitionBy(*log_keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*log_keys, "_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_carried"))
@@ -63,7 +65,11 @@ def consecutive_pairs(
     two ranges come from the first and last rows of each range, matched on the
     small per-range table.
     """
-    bucketed = df.select(*log_keys, order_col, value_col).withColumn("_bucket", order_bucket(order_col, bucket_width))
+    bucketed = (
+        df.select(*log_keys, order_col, value_col)
+        .withColumn("_bucket", order_bucket(order_col, bucket_width))
+        .repartition(*log_keys, "_bucket")
+    )
     in_range = Window.partitionBy(*log_keys, "_bucket").orderBy(order_col)
     inside = (
         bucketed.withColumns(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoflow.schemas import POINT_COLUMNS
 from thermoflow.sinks import bucket as B
 from thermoflow.sources.line_protocol import parse_lines, points_from_lines, rejected_lines
-from thermoflow.sources.tables import read_table
+from thermoflow.sources.tables import read_table, spread_for_parsing
 
 UTC = dt.timezone.utc
 RETENTION_NOW = dt.datetime(2026, 3, 15, tzinfo=UTC)
@@ -23,7 +23,7 @@ LOADED_COLUMNS = ["measurement", "series", "field", "time_ns", "tags", "value",
 
 
 def parsed_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_lines(read_table(spark, folder, "metric_lines"))
+    return parse_lines(spread_for_parsing(read_table(spark, folder, "metric_lines")))
 
 
 def ingest_line_protocol(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from thermoflow.operators.polls import select_sensors as select_sensors_op
 from thermoflow.sinks.statsd import gauge_lines
 from thermoflow.sinks.topic import encode_records, publish_batch
 from thermoflow.sources.device import distinct_polls, parse_responses, usable
-from thermoflow.sources.tables import read_table
+from thermoflow.sources.tables import read_table, spread_for_parsing
 from thermoflow.sources.topic import READING_SCHEMA_ID, READING_TOPIC
 
 PANEL_SENSORS = [27, 34]
@@ -27,7 +27,7 @@ PANEL_WINDOW_SECONDS = 300
 
 
 def parsed_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_polls(parse_responses(read_table(spark, folder, "device_polls")))
+    return distinct_polls(parse_responses(spread_for_parsing(read_table(spark, folder, "device_polls"))))
 
 
 def ingest_device_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from thermoflow.operators import averages as avg
 from thermoflow.operators.changes import flag_changes as flag_changes_op
 from thermoflow.operators.ordered_log import consecutive_pairs
 from thermoflow.sinks.topic import encode_records as encode_op
-from thermoflow.sources.tables import read_table
+from thermoflow.sources.tables import read_table, spread_for_parsing
 from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, READING_SCHEMA_ID, decode_readings as decode_op
 from thermoflow.sources.topic import valid_readings
 
@@ -22,14 +23,22 @@ IDLE_TIMEOUT_SECONDS = 10
 
 
 def decoded_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_op(read_table(spark, folder, "reading_records"), read_table(spark, folder, "schema_versions"))
+    records = spread_for_parsing(read_table(spark, folder, "reading_records"))
+    return decode_op(records, read_table(spark, folder, "schema_versions"))
 
 
-def topic_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid readings with the record columns needed for arrival order."""
-    return valid_readings(decoded_topic(spark, folder)).select(
+def topic_readings(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    """Valid readings with the record columns needed for arrival order.
+
+    With ``shared`` the decoded readings are persisted (memory, then disk), for
+    jobs that read them in several branches: decoding is the costly step, and
+    the branches prune different columns, so Spark could not share one scan.
+    Lost blocks are rebuilt from the lineage.
+    """
+    readings = valid_readings(decoded_topic(spark, folder)).select(
         "partition", "offset", "timestamp", "schema_id", "name", "sensorId", "temperature", "datetimeMs"
     )
+    return readings.persist(StorageLevel.MEMORY_AND_DISK) if shared else readings
 
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def merge_partial_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, folder: str, bucket_width: int | None = None) -> DataFrame:
     """Readings whose window a zero-delay watermark of their partition had already closed."""
-    flagged = avg.flag_late(topic_readings(spark, folder), bucket_width=bucket_width)
+    flagged = avg.flag_late(topic_readings(spark, folder, shared=True), bucket_width=bucket_width)
     return flagged.where("late").select(
         "partition", "offset", "name", "sensorId", "datetimeMs", "window_start", "watermark"
     )
@@ -71,14 +80,15 @@ def sensor_averages(readings: DataFrame, seconds: int = avg.WINDOW_SECONDS, buck
     Late readings are dropped, each remaining group is averaged, and only
     windows that the greatest event time has closed are emitted.
     """
-    kept = avg.flag_late(readings, seconds, bucket_width).where(~F.col("late"))
-    averages = avg.to_average_records(avg.window_averages(kept, seconds))
-    return avg.closed_windows(averages, readings, seconds)
+    flagged = avg.flag_late(readings, seconds, bucket_width)
+    averages = avg.to_average_records(avg.window_averages(flagged.where(~F.col("late")), seconds))
+    # The clock comes from the same clustered rows, so the input is not read again.
+    return avg.closed_windows(averages, flagged, seconds)
 
 
 def sensor_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Topic to closed 10-minute averages: name, sensorId, window_start, temperature, datetimeMs."""
-    return sensor_averages(topic_readings(spark, folder)).select(
+    return sensor_averages(topic_readings(spark, folder, shared=True)).select(
         "name", "sensorId", "window_start", "temperature", "datetimeMs"
     )
 
@@ -86,7 +96,7 @@ def sensor_average_job(spark: SparkSession, folder: str) -> DataFrame:
 def flag_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid reading with ``changed``: differs from the sensor's previous reading."""
     flagged = flag_changes_op(
-        topic_readings(spark, folder), ["sensorId"], "timestamp", ["partition", "offset"], "temperature"
+        topic_readings(spark, folder, shared=True), ["sensorId"], "timestamp", ["partition", "offset"], "temperature"
     )
     return flagged.select("partition", "offset", "sensorId", "temperature", "changed")
 
@@ -112,6 +122,6 @@ def encode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_average_records(spark: SparkSession, folder: str) -> DataFrame:
     """The average job's rows encoded as framed Avro under schema id 2."""
-    return encode_op(sensor_averages(topic_readings(spark, folder)), AVERAGE_SCHEMA_ID).select(
+    return encode_op(sensor_averages(topic_readings(spark, folder, shared=True)), AVERAGE_SCHEMA_ID).select(
         "name", "sensorId", "window_start", "value"
     )

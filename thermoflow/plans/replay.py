@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoflow.schemas import TEXT_LINE
 from thermoflow.sinks.topic import encode_records, publish_batch
 from thermoflow.sources.replay import parse_replay_lines
-from thermoflow.sources.tables import read_table
+from thermoflow.sources.tables import read_table, spread_for_parsing
 from thermoflow.sources.topic import READING_SCHEMA_ID, READING_TOPIC
 
 READING_COLUMNS = ["file", "line_no", "name", "sensorId", "temperature", "datetimeMs"]
@@ -16,7 +16,7 @@ READING_COLUMNS = ["file", "line_no", "name", "sensorId", "temperature", "dateti
 
 def replay_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """The valid readings of the replay files, as they are published."""
-    parsed = parse_replay_lines(read_table(spark, folder, "replay_lines"))
+    parsed = parse_replay_lines(spread_for_parsing(read_table(spark, folder, "replay_lines")))
     return parsed.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS)
 
 

@@ -30,3 +30,17 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one task per core.
+
+    A small landed table can be a single Parquet row group, which Spark reads
+    as one task; decoding or parsing it would then use one core.  Such inputs
+    are spread round-robin over the session's default parallelism.  Large
+    inputs already have more splits than cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
