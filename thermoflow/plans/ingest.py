@@ -6,6 +6,7 @@ Query functions take ``(spark, folder)`` and read ``device_polls`` from
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def ingest_readings(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     reject reason, ``no_reading`` for a null or zero temperature, or
     ``skipped_in_cycle``.
     """
-    marked = mark_skipped(polls)
+    # Readings and quarantine both come from the marked polls, and the change
+    # flags read the readings in two branches; parse and mark them once.
+    marked = mark_skipped(polls).persist(StorageLevel.MEMORY_AND_DISK)
     readings = marked.where(~F.col("bad") & ~F.col("skipped")).select(
         "seq",
         "device",
