@@ -200,7 +200,13 @@ def run_sensor_ingest(spark: SparkSession, folder: str, out: str, bootstrap_serv
     readings = readings.persist()
     try:
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-        framed = encode_records(readings.withColumn("temperature", F.col("temperature").cast("float")), READING_SCHEMA_ID)
+        records = readings.select(
+            "name",
+            F.col("sensor_id").alias("sensorId"),
+            F.col("temperature").cast("float").alias("temperature"),
+            "datetimeMs",
+        )
+        framed = encode_records(records, READING_SCHEMA_ID)
         publish_batch(framed, READING_TOPIC, bootstrap_servers, f"{out}/topic/{READING_TOPIC}")
         gauge_lines(readings).write.mode("overwrite").parquet(f"{out}/statsd")
         audit_lines(readings).write.mode("overwrite").parquet(f"{out}/audit")
