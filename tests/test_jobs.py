@@ -128,3 +128,17 @@ def test_log_archive_writes_one_folder_per_index(spark, data_root, tmp_dir):
     archived = spark.read.parquet(f"{tmp_dir}/archive")
     assert archived.count() == records.where(F.col("value").isNotNull()).count()
     assert set(archived.columns) >= {"topic", "partition", "offset", "doc", "tags", "type", "parsed", "index"}
+
+
+def test_log_archive_stream_matches_the_batch_archive(spark, data_root, tmp_dir):
+    from thermoflow.schemas import TOPIC_RECORD
+
+    folder = os.path.join(data_root, "odd")
+    # A file stream reads a folder: land the topic dump in one first.
+    read_table(spark, folder, "log_records").write.parquet(f"{tmp_dir}/inbox")
+    stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{tmp_dir}/inbox")
+    query = logs.stream_log_archive(stream, f"{tmp_dir}/archive", f"{tmp_dir}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    archived = spark.read.parquet(f"{tmp_dir}/archive").select("partition", "offset", "index", "type", "tags", "parsed", "doc")
+    expected = logs.log_archive_job(spark, folder)
+    assert archived.exceptAll(expected).count() == 0 and expected.exceptAll(archived).count() == 0

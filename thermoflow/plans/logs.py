@@ -51,14 +51,20 @@ def run_log_archive(records: DataFrame, out: str) -> None:
     tag_documents(records).write.mode("append").partitionBy("index").parquet(out)
 
 
-def stream_log_archive(records: DataFrame, out: str, checkpoint: str):
-    """The archive as a stream: documents are appended to their index folders as they arrive."""
-    return (
+def stream_log_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """The archive as a stream: documents are appended to their index folders as they arrive.
+
+    The file sink commits each micro-batch once, so a restart from
+    ``checkpoint`` neither loses nor repeats documents.
+    """
+    writer = (
         tag_documents(records)
         .writeStream.format("parquet")
         .partitionBy("index")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .start()
     )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

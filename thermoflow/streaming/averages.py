@@ -10,15 +10,16 @@ The job keeps the batch job's rules exactly:
 
 Spark's built-in watermark is global and advances only between micro-batches,
 so it would keep some late rows and drop some rows of lagging partitions.  The
-job therefore runs its per-batch step in ``foreachBatch`` with three small
-state tables written next to the query checkpoint, one version per batch id:
+job therefore runs its per-batch step in ``foreachBatch`` with one small
+state table written next to the query checkpoint, one version per batch id,
+holding three kinds of rows:
 
 * ``partition_clock``: the greatest event time seen per topic partition;
-* ``open_partials``: sum, count and last arrival per open window group and
-  topic partition;
+* ``open``: sum, count and last arrival per open window group and topic
+  partition;
 * ``clock``: the greatest event time seen anywhere.
 
-A batch reads the versions of the previous batch id and writes its own, and
+A batch reads the version of the previous batch id and writes its own, and
 published averages are written per batch id with overwrite.  When a run stops
 mid-batch, Spark replays that batch id with the same records, which rewrites
 the same files: nothing is lost or published twice to the file outputs (a
@@ -43,21 +44,37 @@ PARTIAL_SCHEMA = (
 )
 CLOCK_SCHEMA = "partition int, high timestamp"
 GLOBAL_SCHEMA = "high timestamp"
+STATE_SCHEMA = f"kind string, {PARTIAL_SCHEMA}, high timestamp"
+_STATE_COLUMNS = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
 
 
-def _read_version(spark: SparkSession, root: str, name: str, batch_id: int, schema: str) -> DataFrame:
+def _read_state(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The previous batch's state as (partition_clock, open_partials, clock)."""
     if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/{name}/batch={batch_id}")
-    except AnalysisException:
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        raise
+        state = spark.createDataFrame([], STATE_SCHEMA)
+    else:
+        try:
+            state = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/batch={batch_id}")
+        except AnalysisException:
+            if batch_id != 0:
+                raise
+            state = spark.createDataFrame([], STATE_SCHEMA)
+    partial_cols = [c.split()[0] for c in PARTIAL_SCHEMA.split(", ")]
+    return (
+        state.where(F.col("kind") == "partition_clock").select("partition", "high"),
+        state.where(F.col("kind") == "open").select(*partial_cols),
+        state.where(F.col("kind") == "clock").select("high"),
+    )
 
 
-def _write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+def _write_state(partition_clock: DataFrame, open_partials: DataFrame, clock: DataFrame, root: str, batch_id: int) -> None:
+    """Write this batch's state version in one job."""
+    rows = (
+        partition_clock.withColumn("kind", F.lit("partition_clock"))
+        .unionByName(open_partials.withColumn("kind", F.lit("open")), allowMissingColumns=True)
+        .unionByName(clock.withColumn("kind", F.lit("clock")), allowMissingColumns=True)
+    )
+    rows.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
 def step(
@@ -140,18 +157,13 @@ class AverageBatchWriter:
         # The batch is decoded once and shared by every output of the step.
         decoded = decode_readings(records, registry).persist()
         averages, rejects, partition_clock, open_partials, clock, partials = step(
-            decoded,
-            _read_version(spark, root, "partition_clock", batch_id - 1, CLOCK_SCHEMA),
-            _read_version(spark, root, "open_partials", batch_id - 1, PARTIAL_SCHEMA),
-            _read_version(spark, root, "clock", batch_id - 1, GLOBAL_SCHEMA),
+            decoded, *_read_state(spark, root, batch_id - 1)
         )
         partials.persist()
         averages = averages.persist()
         try:
             # State first, into this batch id's versions; a replay rewrites them.
-            _write_version(partition_clock, root, "partition_clock", batch_id)
-            _write_version(open_partials, root, "open_partials", batch_id)
-            _write_version(clock, root, "clock", batch_id)
+            _write_state(partition_clock, open_partials, clock, root, batch_id)
             averages.write.mode("overwrite").parquet(f"{self.out}/averages/batch={batch_id}")
             framed = to_topic_rows(encode_records(averages, AVERAGE_SCHEMA_ID), AVERAGE_TOPIC)
             framed.write.mode("overwrite").parquet(f"{self.out}/average_topic/batch={batch_id}")
