@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def let_struct(body: Callable[[Column], Column], **values: Column) -> Column:
     """``body(s)`` where ``s[name]`` holds each named value, all computed once per row."""
     return let(F.struct(*[v.alias(k) for k, v in values.items()]), body)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once per row, ahead of later filters.
+
+    Catalyst pushes a filter below the projections that define its columns by
+    substituting their expressions, so a filter on a parse result would run
+    the parse's regular expressions again for each reference.  Emitting the
+    row through a one-element ``inline`` (a generator) stops that pushdown;
+    columns the query does not use are still pruned.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

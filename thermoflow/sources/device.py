@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.functions.bind import fence
+
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -41,8 +43,10 @@ def parse_responses(polls: DataFrame) -> DataFrame:
         .when(~F.col("_is_object"), F.lit("bad_json"))
         .when(~has_key, F.lit("no_temperature"))
     )
-    return parsed.withColumns({"raw": raw, "has_key": has_key}).withColumn("reject_reason", reason).drop(
-        "body", "_is_object", "_temp"
+    return fence(
+        parsed.withColumns({"raw": raw, "has_key": has_key})
+        .withColumn("reject_reason", reason)
+        .drop("body", "_is_object", "_temp")
     )
 
 

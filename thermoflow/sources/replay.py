@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.functions.bind import fence
+
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FIELDS = ["name", "sensorId", "temperature", "datetimeMs"]
 
@@ -68,4 +70,4 @@ def parse_replay_lines(lines: DataFrame) -> DataFrame:
             "datetimeMs": F.when(ok, F.timestamp_millis(F.col("_ms"))),
         }
     )
-    return parsed.drop(*[c for c in parsed.columns if c.startswith("_")])
+    return fence(parsed.drop(*[c for c in parsed.columns if c.startswith("_")]))
