@@ -40,7 +40,10 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     are spread round-robin over the session's default parallelism.  Large
     inputs already have more splits than cores and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the planner's splits.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
