@@ -25,11 +25,15 @@ def read_topic_stream(
     starting_offsets: str = "latest",
     group_id_prefix: str = "thermoflow",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream a Kafka topic from its latest offsets, delivering the source's columns.
 
-    Needs the spark-sql-kafka package on the cluster.  Offline, any stream with
-    the same columns (for example a Parquet folder of topic dumps) can stand in.
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` lets
+    the source split a busy topic partition's offset range over several tasks,
+    so decoding is not held to one task per topic partition.  Needs the
+    spark-sql-kafka package on the cluster.  Offline, any stream with the same
+    columns (for example a Parquet folder of topic dumps) can stand in.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -40,6 +44,8 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load()
 
 

@@ -36,6 +36,7 @@ from pyspark.sql.utils import AnalysisException
 from thermoflow.operators import averages as avg
 from thermoflow.operators.ordered_log import with_prior_max
 from thermoflow.sinks.topic import encode_records, to_topic_rows
+from thermoflow.sources.tables import spread_for_parsing
 from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, AVERAGE_TOPIC, decode_readings, valid_readings
 
 PARTIAL_SCHEMA = (
@@ -154,8 +155,8 @@ class AverageBatchWriter:
         spark = records.sparkSession
         root = self.state_root
         registry = spark.read.parquet(self.registry_path)
-        # The batch is decoded once and shared by every output of the step.
-        decoded = decode_readings(records, registry).persist()
+        # The batch is decoded once, over all cores, and shared by every output of the step.
+        decoded = decode_readings(spread_for_parsing(records), registry).persist()
         averages, rejects, partition_clock, open_partials, clock, partials = step(
             decoded, *_read_state(spark, root, batch_id - 1)
         )
