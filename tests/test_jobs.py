@@ -142,3 +142,23 @@ def test_log_archive_stream_matches_the_batch_archive(spark, data_root, tmp_dir)
     archived = spark.read.parquet(f"{tmp_dir}/archive").select("partition", "offset", "index", "type", "tags", "parsed", "doc")
     expected = logs.log_archive_job(spark, folder)
     assert archived.exceptAll(expected).count() == 0 and expected.exceptAll(archived).count() == 0
+
+
+def test_quarantines_hold_exactly_the_rows_not_accepted(spark, data_root):
+    from thermoflow.plans import ingest, metrics, replay
+
+    folder = os.path.join(data_root, "odd")
+    statsd_lines = read_table(spark, folder, "statsd_lines").count()
+    assert metrics.rejected_statsd(spark, folder).count() + metrics.ingest_statsd(spark, folder).count() == statsd_lines
+    lines = read_table(spark, folder, "metric_lines")
+    content = lines.where(F.col("line").isNotNull() & (F.trim("line") != "") & ~F.ltrim("line").startswith("#"))
+    accepted = bucket.ingest_line_protocol(spark, folder).select("file", "line_no").distinct().count()
+    assert bucket.rejected_line_protocol(spark, folder).count() + accepted == content.count()
+    replay_rows = replay.replay_readings_job(spark, folder).count() + replay.replay_rejects(spark, folder).count()
+    replay_content = read_table(spark, folder, "replay_lines").where(
+        (F.regexp_replace("line", r"^\s+|\s+$", "") != "") & ~F.regexp_replace("line", r"^\s+", "").startswith("#")
+    )
+    assert replay_rows == replay_content.count()
+    polls = read_table(spark, folder, "device_polls").select("seq").distinct().count()
+    quarantined = ingest.sensor_ingest_quarantine(spark, folder)
+    assert quarantined.count() + ingest.sensor_ingest_job(spark, folder).count() == polls

@@ -100,6 +100,12 @@ def sensor_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings
 
 
+def sensor_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct poll that publishes no reading, with the reason."""
+    _, quarantine = ingest_readings(parsed_polls(spark, folder))
+    return quarantine
+
+
 def sensor_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Published readings: seq, device, sensor_id, name, temperature (°F), datetimeMs, changed."""
     return sensor_ingest_readings(spark, folder).select(

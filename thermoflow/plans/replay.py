@@ -20,6 +20,14 @@ def replay_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS)
 
 
+def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay lines that cannot be published, with the reason (bad_json, missing_field, bad_type)."""
+    parsed = parse_replay_lines(spread_for_parsing(read_table(spark, folder, "replay_lines")))
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
+        "file", "line_no", "line", F.col("reject_reason").alias("reason")
+    )
+
+
 def read_jsonl_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Landed JSON-lines files as ``file, line_no, line`` rows, read as plain text (no schema inference).
 
