@@ -56,7 +56,10 @@ def varint_value(hex_varint: Column) -> Column:
             )
         ),
     )
-    return F.when(F.length(hex_varint) > 0, folded)
+    # A one-byte varint (short names, small ids) is its own value: skip the fold.
+    return F.when(F.length(hex_varint) == 2, F.conv(hex_varint, 16, 10).cast("long")).when(
+        F.length(hex_varint) > 0, folded
+    )
 
 
 def zigzag_decode(unsigned: Column) -> Column:
