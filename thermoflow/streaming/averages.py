@@ -43,8 +43,6 @@ PARTIAL_SCHEMA = (
     "name string, sensorId int, window_start timestamp, partition int, "
     "total double, n long, last_offset long, last_time timestamp, last_append timestamp"
 )
-CLOCK_SCHEMA = "partition int, high timestamp"
-GLOBAL_SCHEMA = "high timestamp"
 STATE_SCHEMA = f"kind string, {PARTIAL_SCHEMA}, high timestamp"
 _STATE_COLUMNS = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
 
