@@ -59,6 +59,7 @@ def test_response_classification(spark):
         (9, "d", 1, 18, t0, 200, '{"extra": [1, {"x": "y"}], "state": {"on": true, "temperature": 0}}'),
         (9, "d", 1, 18, t0, 200, '{"extra": [1, {"x": "y"}], "state": {"on": true, "temperature": 0}}'),
         (10, "d", 1, 19, t0, 200, '{"state":{"temperature":21.5}}'),
+        (11, "d", 1, 20, t0, 200, '\n\t{"state": {"temperature": 1273}}'),
     ]
     from thermoflow.sources.device import distinct_polls, parse_responses
 
@@ -74,6 +75,7 @@ def test_response_classification(spark):
         8: (None, False, "bad_json"),
         9: (0, True, None),
         10: (None, True, None),
+        11: (1273, True, None),
     }
 
 

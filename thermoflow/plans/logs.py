@@ -23,7 +23,7 @@ def tag_documents(records: DataFrame, index_prefix: str = INDEX_PREFIX) -> DataF
     """
     doc = F.decode(F.col("value"), "UTF-8")
     with_doc = records.where(F.col("value").isNotNull()).withColumn("doc", doc)
-    parsed = F.try_parse_json(F.col("doc")).isNotNull() & F.ltrim(F.col("doc")).startswith("{")
+    parsed = F.try_parse_json(F.col("doc")).isNotNull() & F.col("doc").rlike(r"^\s*\{")
     tags = F.when(parsed, F.array(*[F.lit(t) for t in SOURCE_TAGS])).otherwise(
         F.array(*[F.lit(t) for t in SOURCE_TAGS + [PARSE_FAILURE_TAG]])
     )

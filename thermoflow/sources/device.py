@@ -29,7 +29,7 @@ def parse_responses(polls: DataFrame) -> DataFrame:
     doc = F.try_parse_json(F.col("body"))
     parsed = polls.withColumns(
         {
-            "_is_object": doc.isNotNull() & F.ltrim(F.col("body")).startswith("{"),
+            "_is_object": doc.isNotNull() & F.col("body").rlike(r"^\s*\{"),
             "_temp": F.try_variant_get(doc, "$.state.temperature", "variant"),
         }
     )
