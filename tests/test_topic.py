@@ -138,7 +138,8 @@ def test_flag_changes_match_brute_force(spark, topic):
     assert got == expected
 
 
-def test_idle_partitions_match_brute_force(spark, topic):
+@pytest.mark.parametrize("bucket_width", [None, 7])
+def test_idle_partitions_match_brute_force(spark, topic, bucket_width):
     folder, rows, _ = topic
     by_partition = collections.defaultdict(list)
     for _, part, offset, ts in rows:
@@ -149,7 +150,7 @@ def test_idle_partitions_match_brute_force(spark, topic):
         for a, b in zip(rs, rs[1:]):
             if b[1] - a[1] > 10_000:
                 expected.add((part, a[1], b[1], b[1] - a[1]))
-    got = R.idle_partitions(spark, folder).select(
+    got = R.idle_partitions(spark, folder, bucket_width=bucket_width).select(
         "partition", F.unix_millis("idle_from"), F.unix_millis("idle_until"), "gap_ms"
     )
     assert {tuple(r) for r in got.collect()} == expected

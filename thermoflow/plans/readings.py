@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.operators import averages as avg
 from thermoflow.operators.changes import flag_changes as flag_changes_op
-from thermoflow.operators.ordered_log import consecutive_pairs
+from thermoflow.operators.ordered_log import DEFAULT_BUCKET_WIDTH, consecutive_pairs
 from thermoflow.sinks.topic import encode_records as encode_op
 from thermoflow.sources.tables import read_table, spread_for_parsing
 from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, READING_SCHEMA_ID, decode_readings as decode_op
@@ -101,10 +101,12 @@ def flag_changes(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("partition", "offset", "sensorId", "temperature", "changed")
 
 
-def idle_partitions(spark: SparkSession, folder: str, timeout_seconds: int = IDLE_TIMEOUT_SECONDS) -> DataFrame:
+def idle_partitions(
+    spark: SparkSession, folder: str, timeout_seconds: int = IDLE_TIMEOUT_SECONDS, bucket_width: int | None = None
+) -> DataFrame:
     """Spells longer than the idle timeout between consecutive records of a topic partition."""
     records = read_table(spark, folder, "reading_records")
-    pairs = consecutive_pairs(records, ["partition"], "offset", "timestamp")
+    pairs = consecutive_pairs(records, ["partition"], "offset", "timestamp", bucket_width or DEFAULT_BUCKET_WIDTH)
     gap_micros = F.unix_micros("next_value") - F.unix_micros("prev_value")
     return pairs.where(gap_micros > timeout_seconds * 1_000_000).select(
         "partition",
