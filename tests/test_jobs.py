@@ -162,3 +162,38 @@ def test_quarantines_hold_exactly_the_rows_not_accepted(spark, data_root):
     polls = read_table(spark, folder, "device_polls").select("seq").distinct().count()
     quarantined = ingest.sensor_ingest_quarantine(spark, folder)
     assert quarantined.count() + ingest.sensor_ingest_job(spark, folder).count() == polls
+
+
+def test_watermarked_stream_equals_batch_on_ordered_input(spark, tmp_dir):
+    from thermoflow.plans.readings import sensor_averages
+    from thermoflow.streaming.averages import watermarked_window_averages
+
+    # One sensor every 5 s in event-time order, landed in three files.
+    base = 1672605296000
+    rows = [(0, i, base + 5000 * i, "Garage", 10, float(40 + (i * 7) % 50), base + 5000 * i) for i in range(600)]
+    schema = "partition int, offset long, ts long, name string, sensorId int, temperature float, ms long"
+    df = spark.createDataFrame(rows, schema).select(
+        "partition", "offset", F.timestamp_millis("ts").alias("timestamp"), "name", "sensorId", "temperature",
+        F.timestamp_millis("ms").alias("datetimeMs"),
+    )
+    for k in range(3):
+        chunk = df.where((F.col("offset") >= 200 * k) & (F.col("offset") < 200 * (k + 1)))
+        chunk.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/inbox")
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/inbox")
+    # A window closed by a batch's own rows is emitted at the next trigger; the
+    # second run gives that trigger.
+    for _ in range(2):
+        query = (
+            watermarked_window_averages(stream)
+            .writeStream.format("parquet")
+            .option("path", f"{tmp_dir}/out")
+            .option("checkpointLocation", f"{tmp_dir}/checkpoint")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    streamed = spark.read.parquet(f"{tmp_dir}/out")
+    batch = sensor_averages(df).select("name", "sensorId", "window_start", "temperature", "datetimeMs")
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

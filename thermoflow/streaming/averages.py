@@ -202,3 +202,26 @@ def start_average_stream(
 def published_averages(spark: SparkSession, out: str) -> DataFrame:
     """Every average the job has published, over all batches."""
     return spark.read.parquet(f"{out}/averages").drop("batch")
+
+
+def watermarked_window_averages(readings: DataFrame, seconds: int = avg.WINDOW_SECONDS, delay: str = "0 seconds") -> DataFrame:
+    """Window averages with Spark's own event-time watermark, for append-mode streams.
+
+    ``readings`` is a stream of valid readings with the record columns.  Spark
+    keeps one global watermark (the greatest event time of earlier
+    micro-batches minus ``delay``), emits a window at the first trigger after
+    the watermark reaches its end and drops rows for windows already passed.
+    On input that arrives
+    in event-time order this equals the average job; with disorder across
+    topic partitions the per-partition rules of ``AverageBatchWriter`` are the
+    exact ones.
+    """
+    return (
+        readings.withWatermark("datetimeMs", delay)
+        .groupBy("name", "sensorId", F.window("datetimeMs", f"{seconds} seconds"))
+        .agg(
+            F.avg(F.col("temperature").cast("double")).cast("float").alias("temperature"),
+            F.max_by("datetimeMs", avg.arrival_key(F.col("timestamp"), F.col("partition"))).alias("datetimeMs"),
+        )
+        .select("name", "sensorId", F.col("window.start").alias("window_start"), "temperature", "datetimeMs")
+    )
