@@ -17,8 +17,8 @@ too.
 
 Only vectors with the same label are compared.  Defined results: vectors that are
 null, empty, zero or hold null or non-finite components, and those without a
-label, link with nothing; so do vectors of different lengths.  Repeated vectors are
-compared once and counted each.
+label or of which no copy has an id, link with nothing; so do vectors whose length
+isn't the table's usual one.  Repeated vectors are compared once and counted each.
 """
 
 from __future__ import annotations
@@ -170,7 +170,8 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> D
     named = named.select("label", "vector", "id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("group")).checkpoint()
     least = named.groupBy("group").agg(F.min("id").alias("component_id")).checkpoint()
     named = named.join(least, "group").select("label", "vector", "component_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
-    found = usable.join(named, ["label", "vector"], "left").select("vec_id", "n_links", "component_id")
+    found = usable.join(named, ["label", "vector"], "left")
+    found = found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     others = rows.where(~F.coalesce(valid, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return found.union(others).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

@@ -147,6 +147,23 @@ def group_near_duplicates(rows: DataFrame) -> DataFrame:
     return named.join(names, "group").select("print", "component_id")
 
 
+def keep_representatives(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: of its rows the one with the smallest doc_id (nulls last).
+
+    Rows that agree in doc_id and text are the same document and give one row.
+    """
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    rows = docs.select("doc_id", key.alias("key"), fingerprint_column(F.col("text")).alias("print")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    least = rows.groupBy("print").agg(F.min(order).alias("first")).checkpoint()
+    groups = connected_components(link_fingerprints(least))
+    named = least.join(groups, least["print"] == groups["node"], "left").select("first", F.coalesce("component", "print").alias("group"))
+    chosen = named.groupBy("group").agg(F.min("first").alias("first")).select("first.key").checkpoint()
+    # The row travels as one value, so its columns can have any names.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").alias("id"), key.alias("key"))
+    return whole.join(chosen, "key", "left_semi").dropDuplicates(["key", "id"]).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     rows = documents(spark, folder).select("doc_id", fingerprint_column(F.col("text")).alias("print")).checkpoint()
