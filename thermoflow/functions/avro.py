@@ -251,7 +251,8 @@ def decode_frames(df: DataFrame, value_col: str = "value") -> DataFrame:
     sid_u, ms = F.col("_sid_u"), F.col("_ms")
     # Spark timestamps hold microseconds in a long; larger millisecond values cannot be represented.
     ms_limit = F.lit(9_223_372_036_854_775).cast("long")
-    body_ok = chars.isNotNull() & tail_ok & (sid_u < F.lit(1 << 32).cast("long")) & (ms <= ms_limit) & (ms >= -ms_limit)
+    name = F.unhex(F.col("_name_hex")).cast("string")
+    body_ok = chars.isNotNull() & F.is_valid_utf8(name) & tail_ok & (sid_u < F.lit(1 << 32).cast("long")) & (ms <= ms_limit) & (ms >= -ms_limit)
     failure = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.col("_n") < 5, F.lit("short_frame"))
@@ -265,7 +266,7 @@ def decode_frames(df: DataFrame, value_col: str = "value") -> DataFrame:
     out = staged.withColumns(
         {
             "schema_id": F.when(F.col("_hdr_ok"), schema_id),
-            "name": F.when(ok, F.decode(F.unhex(F.col("_name_hex")), "UTF-8")),
+            "name": F.when(ok, name),
             "sensorId": F.when(ok, zigzag_decode(sid_u).cast("int")),
             "temperature": F.when(ok, float_from_bits(F.col("_float_bits"))),
             "datetimeMs": F.when(ok, F.timestamp_millis(ms)),

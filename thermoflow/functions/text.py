@@ -88,3 +88,19 @@ def two_decimals(value: Column) -> Column:
     are removed.
     """
     return F.regexp_replace(F.format_number(value.cast("double"), 2), ",", "")
+
+
+def parse_json_object(text: Column) -> Column:
+    """The text as a VARIANT if it is one JSON object and nothing else, else null.
+
+    The parser stops at the end of the first value, so the text must also parse
+    inside a list and inside another object; text after the object breaks these.
+    """
+    parses = lambda wrapped: F.try_parse_json(wrapped).isNotNull()
+    whole = parses(F.concat(F.lit("["), text, F.lit("]"))) & parses(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.when(text.rlike(r"^\s*\{") & whole, F.try_parse_json(text))
+
+
+def utc_day(timestamp: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone is."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))

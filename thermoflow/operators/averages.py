@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from thermoflow.operators.ordered_log import DEFAULT_BUCKET_WIDTH, with_prior_max
 
 WINDOW_SECONDS = 600
-# Bits reserved for the topic partition number in a packed arrival key; topics
-# have far fewer than a million partitions.
-PARTITION_BITS = 20
 
 GROUP_KEYS = ["name", "sensorId", "window_start"]
 
@@ -42,9 +39,9 @@ def shift_seconds(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds * 1_000_000))
 
 
-def arrival_key(timestamp: Column, partition: Column) -> Column:
-    """Arrival order as one long: append millisecond, then partition."""
-    return F.unix_millis(timestamp) * F.lit(1 << PARTITION_BITS) + partition.cast("long")
+def arrival_key(timestamp: Column, tie: Column) -> Column:
+    """Arrival order as one number, which aggregates in place: append time, then ``tie`` (any long from 0 on)."""
+    return F.unix_micros(timestamp).cast("decimal(19,0)") * F.lit("1e19").cast("decimal(20,0)") + tie.cast("decimal(19,0)")
 
 
 def with_window(readings: DataFrame, seconds: int = WINDOW_SECONDS, time_col: str = "datetimeMs") -> DataFrame:
@@ -55,7 +52,7 @@ def partition_partials(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
     """Partial aggregates per group and topic partition.
 
     Columns: name, sensorId, window_start, partition, total (double sum), n,
-    last_time (datetimeMs of the partition's highest offset) and last_append
+    last_time (datetimeMs of the record appended last) and last_append
     (that record's append time).
     """
     return (
@@ -64,8 +61,8 @@ def partition_partials(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
         .agg(
             F.sum(F.col("temperature").cast("double")).alias("total"),
             F.count(F.lit(1)).alias("n"),
-            F.max_by("datetimeMs", "offset").alias("last_time"),
-            F.max_by("timestamp", "offset").alias("last_append"),
+            F.max_by("datetimeMs", arrival_key(F.col("timestamp"), F.col("offset"))).alias("last_time"),
+            F.max("timestamp").alias("last_append"),
         )
     )
 

@@ -6,7 +6,6 @@ Query functions take ``(spark, folder)`` and read ``device_polls`` from
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,7 @@ def ingest_readings(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # Readings and quarantine both come from the marked polls, and the change
     # flags read the readings in two branches; parse and mark them once.
-    marked = mark_skipped(polls).persist(StorageLevel.MEMORY_AND_DISK)
+    marked = mark_skipped(polls).checkpoint()
     readings = marked.where(~F.col("bad") & ~F.col("skipped")).select(
         "seq",
         "device",
@@ -120,7 +119,7 @@ def export_statsd_gauges(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lines(readings: DataFrame) -> DataFrame:
     """The poller's two log lines per reading: a status line and a send line."""
-    when_text = F.date_format(F.col("datetimeMs"), "yyyy-MM-dd HH:mm:ss")
+    when_text = F.date_format(F.to_utc_timestamp("datetimeMs", F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
     temp_text = two_decimals(F.col("temperature"))
     status = F.concat(
         F.when(F.col("changed"), F.lit("Temp changed! ")).otherwise(F.lit("")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.functions.text import parse_json_object, utc_day
 from thermoflow.sources.tables import read_table
 
 INDEX_PREFIX = "video-metrics-"
@@ -17,13 +18,13 @@ DOCUMENT_TYPE = "log"
 def tag_documents(records: DataFrame, index_prefix: str = INDEX_PREFIX) -> DataFrame:
     """One archived document per record with a value.
 
-    ``doc`` is the value as UTF-8 text; ``parsed`` tells whether it is a JSON
+    ``doc`` is the value as UTF-8 text, with invalid bytes replaced; ``parsed`` tells whether it is a JSON
     object; ``index`` is the prefix plus the record's UTC append day as
     ``yyyy.MM.dd``.  The record's topic, partition and offset stay with it.
     """
-    doc = F.decode(F.col("value"), "UTF-8")
+    doc = F.make_valid_utf8(F.col("value").cast("string"))
     with_doc = records.where(F.col("value").isNotNull()).withColumn("doc", doc)
-    parsed = F.try_parse_json(F.col("doc")).isNotNull() & F.col("doc").rlike(r"^\s*\{")
+    parsed = parse_json_object(F.col("doc")).isNotNull()
     tags = F.when(parsed, F.array(*[F.lit(t) for t in SOURCE_TAGS])).otherwise(
         F.array(*[F.lit(t) for t in SOURCE_TAGS + [PARSE_FAILURE_TAG]])
     )
@@ -31,7 +32,7 @@ def tag_documents(records: DataFrame, index_prefix: str = INDEX_PREFIX) -> DataF
         "topic",
         "partition",
         "offset",
-        F.concat(F.lit(index_prefix), F.date_format(F.col("timestamp"), "yyyy.MM.dd")).alias("index"),
+        F.concat(F.lit(index_prefix), F.date_format(utc_day(F.col("timestamp")), "yyyy.MM.dd")).alias("index"),
         F.lit(DOCUMENT_TYPE).alias("type"),
         tags.alias("tags"),
         parsed.alias("parsed"),

@@ -88,7 +88,7 @@ def room_panels(points_df: DataFrame, start: dt.datetime, stop: dt.datetime, eve
     panels = recent.where(type_tag.isin(ROOM_SENSORS) & (type_tag == host_tag)).withColumn("panel", type_tag)
     means = S.downsample_mean(panels, every_seconds, stop, ["panel", "series", "field"])
     latest = S.last_not_null(means, ["panel", "series", "field"], "time")
-    return latest.select("panel", "series", "field", "time", "value", S.threshold_color(F.col("value")).alias("color"))
+    return latest.select("panel", "series", "field", "time", "value", F.coalesce(S.threshold_color(F.col("value")), F.lit("green")).alias("color"))
 
 
 def history_panel(points_df: DataFrame, start: dt.datetime, stop: dt.datetime, every_seconds: int = 60) -> DataFrame:

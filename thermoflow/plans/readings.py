@@ -7,7 +7,6 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +29,15 @@ def decoded_topic(spark: SparkSession, folder: str) -> DataFrame:
 def topic_readings(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
     """Valid readings with the record columns needed for arrival order.
 
-    With ``shared`` the decoded readings are persisted (memory, then disk), for
+    With ``shared`` the decoded readings are checkpointed, for
     jobs that read them in several branches: decoding is the costly step, and
     the branches prune different columns, so Spark could not share one scan.
-    Lost blocks are rebuilt from the lineage.
+    Every call decodes the files as they are then.
     """
     readings = valid_readings(decoded_topic(spark, folder)).select(
         "partition", "offset", "timestamp", "schema_id", "name", "sensorId", "temperature", "datetimeMs"
     )
-    return readings.persist(StorageLevel.MEMORY_AND_DISK) if shared else readings
+    return readings.checkpoint() if shared else readings
 
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:

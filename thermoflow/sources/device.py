@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.bind import fence
+from thermoflow.functions.text import parse_json_object
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -26,10 +27,10 @@ def parse_responses(polls: DataFrame) -> DataFrame:
     * ``reject_reason``: ``bad_status`` (status not 200), else ``bad_json`` (body
       null or not a JSON object), else ``no_temperature`` (no such key), else null.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = parse_json_object(F.col("body"))
     parsed = polls.withColumns(
         {
-            "_is_object": doc.isNotNull() & F.col("body").rlike(r"^\s*\{"),
+            "_is_object": doc.isNotNull(),
             "_temp": F.try_variant_get(doc, "$.state.temperature", "variant"),
         }
     )

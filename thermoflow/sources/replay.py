@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.bind import fence
+from thermoflow.functions.text import parse_json_object
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FIELDS = ["name", "sensorId", "temperature", "datetimeMs"]
@@ -33,8 +34,8 @@ def parse_replay_lines(lines: DataFrame) -> DataFrame:
     kept = lines.withColumn("_text", text).where(
         F.col("_text").isNotNull() & (F.col("_text") != "") & ~F.col("_text").startswith("#")
     )
-    doc = F.try_parse_json(F.col("_text"))
-    staged = kept.withColumns({"_doc": doc, "_object": doc.isNotNull() & F.col("_text").startswith("{")})
+    doc = parse_json_object(F.col("_text"))
+    staged = kept.withColumns({"_doc": doc, "_object": doc.isNotNull()})
     staged = staged.withColumns(
         {f"_v_{f}": F.try_variant_get(F.col("_doc"), f"$.{f}", "variant") for f in _FIELDS}
     ).withColumns({f"_k_{f}": F.schema_of_variant(F.col(f"_v_{f}")) for f in _FIELDS})

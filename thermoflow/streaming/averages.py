@@ -135,6 +135,12 @@ def step(
     return averages, rejects, new_partition_clock, still_open, new_clock, partials
 
 
+def print_rows(rows) -> None:
+    """Prints the first column of each row where the rows are, on the executors."""
+    for row in rows:
+        print(row[0], flush=True)
+
+
 class AverageBatchWriter:
     """``foreachBatch`` function of the average job.
 
@@ -169,9 +175,7 @@ class AverageBatchWriter:
             rejects.write.mode("overwrite").parquet(f"{self.out}/quarantine/batch={batch_id}")
             if self.print_averages:
                 lines = averages.select(F.to_json(F.struct("name", "sensorId", "temperature", "datetimeMs")).alias("average"))
-                lines.write.format("console").option("truncate", "false").option("numRows", 1 << 30).mode(
-                    "append"
-                ).save()
+                lines.foreachPartition(print_rows)
         finally:
             averages.unpersist()
             partials.unpersist()
