@@ -152,7 +152,9 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         found = counts > 0
         return pa.table({"id": ids[found], "links": counts[found], "other": others[found]})
 
-    return placed.groupBy("label", "pivot", "low", "high").applyInArrow(verify, "id long, links long, other long")
+    # Dealt out by block pair; Spark would otherwise leave all blocks of a list in the task that joined it.
+    dealt = placed.repartition("label", "pivot", "low", "high")
+    return dealt.groupBy("label", "pivot", "low", "high").applyInArrow(verify, "id long, links long, other long")
 
 
 def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
