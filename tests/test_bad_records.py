@@ -9,6 +9,7 @@ from thermoflow.functions.avro import decode_frames
 from thermoflow.functions.text import parse_json_object, utc_day
 from thermoflow.operators import averages
 from thermoflow.plans import ingest, logs, panels, readings
+from thermoflow.sources.device import parse_responses
 from thermoflow.sources.line_protocol import parse_lines, points_from_lines
 
 
@@ -75,3 +76,10 @@ def test_a_panel_without_a_number_is_green(spark):
     )
     minutes = dt.timedelta(minutes=5)
     assert [r.color for r in panels.room_panels(point, at - minutes, at + minutes).collect()] == ["green"]
+
+
+def test_a_repeated_key_does_not_spoil_a_response(spark):
+    # Made up for the test: one key twice, and text after the object.
+    bodies = ['{"state":{"temperature":1},"state":{"temperature":2000}}', '{"state":{"temperature":2000}} oops']
+    polls = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "seq long, status int, body string")
+    assert [(r.raw, r.reject_reason) for r in parse_responses(polls).orderBy("seq").collect()] == [(2000, None), (None, "bad_json")]

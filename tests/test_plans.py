@@ -56,7 +56,8 @@ def test_window_averages_use_hash_aggregation(spark, folder):
 def test_the_average_job_decodes_the_topic_once(spark, folder):
     text = plan_text(readings.sensor_average_job(spark, folder))
     scans = [line for line in text.splitlines() if line.startswith("Location") and "reading_records" in line]
-    assert len(scans) == 1 and "InMemoryTableScan" in text
+    # Decoded once into a checkpoint, which every branch reads.
+    assert not scans and "Scan ExistingRDD" in text and "regexp" not in text
 
 
 def test_bucket_queries_read_only_needed_columns(spark, folder):

@@ -27,6 +27,8 @@ def parse_responses(polls: DataFrame) -> DataFrame:
     * ``reject_reason``: ``bad_status`` (status not 200), else ``bad_json`` (body
       null or not a JSON object), else ``no_temperature`` (no such key), else null.
     """
+    # An object that repeats a key is still one; its last value counts.
+    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = parse_json_object(F.col("body"))
     parsed = polls.withColumns(
         {

@@ -5,8 +5,10 @@ The job keeps the batch job's rules exactly:
 * a reading is late, and ignored, when an earlier reading of the same topic
   partition already had an event time at or after the end of its window (a
   zero-delay watermark per partition);
-* a window is emitted once any reading anywhere has reached its end, and each
-  window is emitted once.
+* a window is emitted once every topic partition has reached its end.  From then
+  on any reading for it is late, so each window is emitted once, however far a
+  partition lags.  ``close_average_stream`` ends the input: it emits the windows
+  that some partition, but not all, had reached the end of, as the batch job does.
 
 Spark's built-in watermark is global and advances only between micro-batches,
 so it would keep some late rows and drop some rows of lagging partitions.  The
@@ -22,8 +24,8 @@ holding three kinds of rows:
 A batch reads the version of the previous batch id and writes its own, and
 published averages are written per batch id with overwrite.  When a run stops
 mid-batch, Spark replays that batch id with the same records, which rewrites
-the same files: nothing is lost or published twice to the file outputs (a
-Kafka sink remains at-least-once).  Old state versions stay in place, like the
+the same files: nothing is lost or published twice to the file outputs (the
+Kafka output remains at-least-once).  Old state versions stay in place, like the
 query's own checkpoint files.
 """
 
@@ -35,7 +37,7 @@ from pyspark.sql.utils import AnalysisException
 
 from thermoflow.operators import averages as avg
 from thermoflow.operators.ordered_log import with_prior_max
-from thermoflow.sinks.topic import encode_records, to_topic_rows
+from thermoflow.sinks.topic import encode_records, publish_batch, to_topic_rows
 from thermoflow.sources.tables import spread_for_parsing
 from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, AVERAGE_TOPIC, decode_readings, valid_readings
 
@@ -82,6 +84,7 @@ def step(
     open_partials: DataFrame,
     clock: DataFrame,
     seconds: int = avg.WINDOW_SECONDS,
+    partitions: list[int] | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """One micro-batch of the average job over its state.
 
@@ -89,6 +92,9 @@ def step(
     ``(averages, rejects, partition_clock, open_partials, clock, partials)``:
     the averages of windows closed by this batch, the undecodable records, the
     new state, and the merged partials that the averages and open state share.
+
+    ``partitions`` lists the topic's partitions, so that windows also wait for
+    those without any reading yet; without it only partitions seen so far count.
     """
     rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "reject_reason"
@@ -103,12 +109,14 @@ def step(
     window_end = avg.shift_seconds(F.col("window_start"), seconds)
     kept = flagged.where(watermark.isNull() | (watermark < window_end))
 
+    arrival = avg.arrival_key(F.col("timestamp"), F.col("offset"))
+    last_arrival = avg.arrival_key(F.col("last_append"), F.col("last_offset"))
     new_partials = kept.groupBy(*avg.GROUP_KEYS, "partition").agg(
         F.sum(F.col("temperature").cast("double")).alias("total"),
         F.count(F.lit(1)).alias("n"),
-        F.max("offset").alias("last_offset"),
-        F.max_by("datetimeMs", "offset").alias("last_time"),
-        F.max_by("timestamp", "offset").alias("last_append"),
+        F.max_by("offset", arrival).alias("last_offset"),
+        F.max_by("datetimeMs", arrival).alias("last_time"),
+        F.max("timestamp").alias("last_append"),
     )
     partials = (
         open_partials.unionByName(new_partials)
@@ -116,22 +124,24 @@ def step(
         .agg(
             F.sum("total").alias("total"),
             F.sum("n").alias("n"),
-            F.max("last_offset").alias("last_offset"),
-            F.max_by("last_time", "last_offset").alias("last_time"),
-            F.max_by("last_append", "last_offset").alias("last_append"),
+            F.max_by("last_offset", last_arrival).alias("last_offset"),
+            F.max_by("last_time", last_arrival).alias("last_time"),
+            F.max("last_append").alias("last_append"),
         )
     )
     batch_high = readings.agg(F.max("datetimeMs").alias("high"))
     new_clock = clock.unionByName(batch_high).agg(F.max("high").alias("high"))
-    high = new_clock.scalar()
-    closed = F.coalesce(avg.shift_seconds(F.col("window_start"), seconds) <= high, F.lit(False))
-    averages = avg.to_average_records(avg.merge_by_arrival(partials.where(closed), seconds))
-    still_open = partials.where(~closed).select(*[c.split()[0] for c in PARTIAL_SCHEMA.split(", ")])
     new_partition_clock = (
         partition_clock.unionByName(readings.groupBy("partition").agg(F.max("datetimeMs").alias("high")))
         .groupBy("partition")
         .agg(F.max("high").alias("high"))
     )
+    listed = F.col("partition").isin(partitions) if partitions else F.lit(True)
+    reached = new_partition_clock.where(listed).agg(F.min("high").alias("low"), F.count("high").alias("seen"))
+    all_reached = reached.select(F.when(F.col("seen") >= len(partitions or []), F.col("low"))).scalar()
+    closed = F.coalesce(avg.shift_seconds(F.col("window_start"), seconds) <= all_reached, F.lit(False))
+    averages = avg.to_average_records(avg.merge_by_arrival(partials.where(closed), seconds))
+    still_open = partials.where(~closed).select(*[c.split()[0] for c in PARTIAL_SCHEMA.split(", ")])
     return averages, rejects, new_partition_clock, still_open, new_clock, partials
 
 
@@ -141,15 +151,36 @@ def print_rows(rows) -> None:
         print(row[0], flush=True)
 
 
+def publish_averages(averages: DataFrame, out: str, batch: str, bootstrap_servers: str | None = None) -> None:
+    """Write one batch of averages as a table and as framed topic records, and to Kafka if servers are given."""
+    averages.write.mode("overwrite").parquet(f"{out}/averages/batch={batch}")
+    framed = encode_records(averages, AVERAGE_SCHEMA_ID)
+    to_topic_rows(framed, AVERAGE_TOPIC).write.mode("overwrite").parquet(f"{out}/average_topic/batch={batch}")
+    if bootstrap_servers:
+        publish_batch(framed, AVERAGE_TOPIC, bootstrap_servers)
+
+
 class AverageBatchWriter:
     """``foreachBatch`` function of the average job.
 
     ``state_root`` holds the state tables; ``out`` receives ``averages``,
     ``average_topic`` (framed records with a null key) and ``quarantine``, each
-    partitioned by batch id.  ``print_averages`` prints each average as JSON.
+    partitioned by batch id; with ``bootstrap_servers`` the framed records also
+    go to the average topic on Kafka.  ``print_averages`` prints each average as
+    JSON.
     """
 
-    def __init__(self, registry_path: str, state_root: str, out: str, print_averages: bool = True):
+    def __init__(
+        self,
+        registry_path: str,
+        state_root: str,
+        out: str,
+        print_averages: bool = True,
+        partitions: list[int] | None = None,
+        bootstrap_servers: str | None = None,
+    ):
+        self.partitions = partitions
+        self.bootstrap_servers = bootstrap_servers
         self.registry_path = registry_path
         self.state_root = state_root
         self.out = out
@@ -162,16 +193,14 @@ class AverageBatchWriter:
         # The batch is decoded once, over all cores, and shared by every output of the step.
         decoded = decode_readings(spread_for_parsing(records), registry).persist()
         averages, rejects, partition_clock, open_partials, clock, partials = step(
-            decoded, *_read_state(spark, root, batch_id - 1)
+            decoded, *_read_state(spark, root, batch_id - 1), partitions=self.partitions
         )
         partials.persist()
         averages = averages.persist()
         try:
             # State first, into this batch id's versions; a replay rewrites them.
             _write_state(partition_clock, open_partials, clock, root, batch_id)
-            averages.write.mode("overwrite").parquet(f"{self.out}/averages/batch={batch_id}")
-            framed = to_topic_rows(encode_records(averages, AVERAGE_SCHEMA_ID), AVERAGE_TOPIC)
-            framed.write.mode("overwrite").parquet(f"{self.out}/average_topic/batch={batch_id}")
+            publish_averages(averages, self.out, str(batch_id), self.bootstrap_servers)
             rejects.write.mode("overwrite").parquet(f"{self.out}/quarantine/batch={batch_id}")
             if self.print_averages:
                 lines = averages.select(F.to_json(F.struct("name", "sensorId", "temperature", "datetimeMs")).alias("average"))
@@ -189,20 +218,39 @@ def start_average_stream(
     out: str,
     trigger: dict | None = None,
     print_averages: bool = True,
+    partitions: list[int] | None = None,
+    bootstrap_servers: str | None = None,
 ):
     """Start the average job on a stream of topic records.
 
     ``records`` is a streaming DataFrame with the Kafka source's columns (a
     Kafka topic, or a folder of topic dumps).  Offsets are checkpointed under
-    ``checkpoint``; the job's state tables live in ``checkpoint/state``.
+    ``checkpoint``; the job's state tables live in ``checkpoint/state``.  Give the
+    topic's ``partitions`` if some of them may start late.
     """
-    writer = AverageBatchWriter(registry_path, f"{checkpoint}/state", out, print_averages)
+    writer = AverageBatchWriter(registry_path, f"{checkpoint}/state", out, print_averages, partitions, bootstrap_servers)
     query = records.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint}/offsets")
     if trigger:
         query = query.trigger(**trigger)
     return query.start()
 
 
+def close_average_stream(
+    spark: SparkSession, checkpoint: str, out: str, bootstrap_servers: str | None = None, seconds: int = avg.WINDOW_SECONDS
+) -> None:
+    """End of the input: publish the windows that any partition had reached the end of.
+
+    Call it when the stream has stopped for good.  A second call writes the same
+    files again.
+    """
+    root = f"{checkpoint}/state"
+    last = spark.read.parquet(root).agg(F.max("batch")).first()[0]
+    _, open_partials, clock = _read_state(spark, root, last)
+    passed = F.coalesce(avg.shift_seconds(F.col("window_start"), seconds) <= clock.scalar(), F.lit(False))
+    averages = avg.to_average_records(avg.merge_by_arrival(open_partials.where(passed), seconds))
+    publish_averages(averages, out, f"{last}-closing", bootstrap_servers)
+
+
 def published_averages(spark: SparkSession, out: str) -> DataFrame:
     """Every average the job has published, over all batches."""
     return spark.read.parquet(f"{out}/averages").drop("batch")

@@ -44,6 +44,9 @@ class PanelRefresher:
 
         ensure_bucket_table(spark, self.bucket_table, self.location)
         stored = spark.table(self.bucket_table)
+        # A point written twice within the batch keeps its last write.
+        last = F.max_by(F.struct(*POINT_COLUMNS), "seq").alias("point")
+        batch = batch.groupBy(*IDENTITY).agg(last).select("point.*")
         touched = batch.select("day").distinct()
         # Keep the stored rows of touched days, then add the batch (last write wins per point).
         kept = stored.join(touched, "day", "left_semi").join(batch.select(*IDENTITY), IDENTITY, "left_anti")
