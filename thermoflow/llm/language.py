@@ -111,7 +111,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = LEARN_FROM_PER_LANGU
     """Learn profiles from ``text`` and ``lang`` of the rows given; rows without a language are passed over.
 
     About ``per_language`` documents of each language are read, chosen by a hash
-    of their text's length and language-independent key ``doc_id``.
+    of their ``doc_id``.
     """
     rows = labelled.where("lang is not null").select("doc_id", "lang", "text")
     shares = rows.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
