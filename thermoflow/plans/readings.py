@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.operators import averages as avg
+from thermoflow.operators import reports
 from thermoflow.operators.changes import flag_changes as flag_changes_op
 from thermoflow.operators.ordered_log import DEFAULT_BUCKET_WIDTH, consecutive_pairs
 from thermoflow.sinks.topic import encode_records as encode_op
@@ -126,3 +127,8 @@ def encode_average_records(spark: SparkSession, folder: str) -> DataFrame:
     return encode_op(sensor_averages(topic_readings(spark, folder, shared=True)), AVERAGE_SCHEMA_ID).select(
         "name", "sensorId", "window_start", "value"
     )
+
+
+def daily_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's coldest, warmest and mean temperature and its too hot readings, by UTC day."""
+    return reports.daily_sensor_report(topic_readings(spark, folder))
