@@ -17,6 +17,8 @@ SQL_QUERIES = [
     ("export_statsd_gauges", ingest.export_statsd_gauges, ["seq", "n"]),
     ("reading_audit_log", ingest.reading_audit_log, ["seq", "kind"]),
     ("device_to_panel", ingest.device_to_panel, ["sensor_id", "time"]),
+    ("recover_readings_job", ingest.recover_readings_job, ["seq"]),
+    ("sensor_outage_report", ingest.sensor_outage_report, ["first_seq"]),
 ]
 
 

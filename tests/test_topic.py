@@ -123,6 +123,49 @@ def test_sensor_average_job_matches_brute_force(spark, topic):
         assert _same_float(t, expected[k][0]) and ms == expected[k][1]
 
 
+def test_restated_averages_match_brute_force(spark, topic):
+    folder, _, valid = topic
+    late = _late(valid)
+    groups = collections.defaultdict(list)
+    for r in valid:
+        groups[(r["name"], r["sensor"], r["ms"] - r["ms"] % WINDOW_MS)].append(r)
+    mean = lambda rs: f32(sum(r["temp"] for r in rs) / len(rs)) if rs else None
+    expected = {}
+    for key, g in groups.items():
+        timely = [r for r in g if (r["p"], r["o"]) not in late]
+        if len(timely) < len(g):
+            last = max(g, key=lambda x: (x["ts"], x["p"], x["o"]))
+            expected[key] = (mean(timely), len(g) - len(timely), mean(g), last["ms"])
+    got = R.restate_averages_job(spark, folder).select(
+        "name", "sensorId", F.unix_millis("window_start"), "published", "late", "temperature", F.unix_millis("datetimeMs")
+    )
+    got = {tuple(r[:3]): r[3:] for r in got.collect()}
+    assert got.keys() == expected.keys() and got
+    for key, row in got.items():
+        assert all(map(_same_float, row, expected[key]))
+
+
+def test_topic_and_bucket_averages_match_brute_force(spark, topic):
+    import duckdb
+
+    folder, _, valid = topic
+    path = os.path.join(folder, "point_store.parquet")
+    points = duckdb.sql(f"""select tags['type'], time_ns, "value" from '{path}' where measurement = 'temp_sensor_reading' and field = 'value'""")
+    sides = collections.defaultdict(lambda: ([], []))
+    for r in valid:
+        sides[(r["sensor"], r["ms"] - r["ms"] % WINDOW_MS)][0].append(r["temp"])
+    for tag, ns, value in points.fetchall():
+        if tag and tag.lstrip("-").isdecimal() and str(int(tag)) == tag:
+            ms = ns // 1_000_000
+            sides[(int(tag), ms - ms % WINDOW_MS)][1].append(value)
+    got = R.reconcile_averages_job(spark, folder).withColumn("window_start", F.unix_millis("window_start")).collect()
+    assert {(r.sensor_id, r.window_start) for r in got} == set(sides) and len(got) == len(sides)
+    for r in got:
+        for values, n, mean in zip(sides[(r.sensor_id, r.window_start)], (r.topic_n, r.bucket_n), (r.topic_mean, r.bucket_mean)):
+            assert n == len(values)
+            assert mean is None if not values else _same_float(mean, sum(values) / n) or mean == pytest.approx(sum(values) / n, rel=1e-12)
+
+
 def test_flag_changes_match_brute_force(spark, topic):
     folder, _, valid = topic
     expected = {}

@@ -185,3 +185,36 @@ def closed_windows(averages: DataFrame, readings: DataFrame, seconds: int = WIND
     """
     high = readings.select(F.max("datetimeMs")).scalar()
     return averages.where(shift_seconds(F.col("window_start"), seconds) <= high)
+
+
+def restated_windows(flagged: DataFrame) -> DataFrame:
+    """Windows that late readings arrived for: the average without them, and the one over all readings.
+
+    ``flagged`` comes from ``flag_late``.  Columns: name, sensorId, window_start,
+    published (null when every reading was late), late (how many were),
+    temperature and datetimeMs of the last arrival.
+    """
+    value = F.col("temperature").cast("double")
+    partials = flagged.groupBy(*GROUP_KEYS, "partition").agg(
+        F.sum(value).alias("total"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(~F.col("late"), value)).alias("timely_total"),
+        F.count_if("late").alias("late"),
+        F.max_by("datetimeMs", arrival_key(F.col("timestamp"), F.col("offset"))).alias("last_time"),
+        F.max("timestamp").alias("last_append"),
+    )
+    merged = partials.groupBy(*GROUP_KEYS).agg(
+        F.sum("total").alias("total"),
+        F.sum("n").alias("n"),
+        F.sum("timely_total").alias("timely_total"),
+        F.sum("late").alias("late"),
+        F.max_by("last_time", arrival_key(F.col("last_append"), F.col("partition"))).alias("datetimeMs"),
+    )
+    timely = F.nullif(F.col("n") - F.col("late"), F.lit(0))
+    return merged.where("late > 0").select(
+        *GROUP_KEYS,
+        (F.col("timely_total") / timely).cast("float").alias("published"),
+        "late",
+        (F.col("total") / F.col("n")).cast("float").alias("temperature"),
+        "datetimeMs",
+    )

@@ -1,11 +1,13 @@
-"""Daily summaries per sensor."""
+"""Reports for people who look after the sensors: daily summaries, lost data and outages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import utc_day
+from thermoflow.operators.averages import WINDOW_SECONDS, window_start
+from thermoflow.sources.device import usable
 
 RED_FROM = 80.0
 
@@ -32,3 +34,64 @@ def daily_sensor_report(readings: DataFrame) -> DataFrame:
         F.avg(F.col("temperature").cast("double")).alias("mean"),
         F.count_if(F.col("temperature") >= RED_FROM).alias("red"),
     )
+
+
+def compare_averages(readings: DataFrame, points: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Each sensor's window averages from the topic beside those from the bucket.
+
+    ``readings`` are valid topic readings, ``points`` temperature points whose
+    ``type`` tag names the sensor; points with another tag are left out.  A window
+    that only one side has data for shows 0 and null on the other.
+    """
+    from_topic = readings.select(
+        F.col("sensorId").alias("sensor_id"),
+        window_start("datetimeMs", seconds).alias("window_start"),
+        F.col("temperature").cast("double").alias("topic"),
+        F.lit(None).cast("double").alias("bucket"),
+    )
+    tag = F.try_element_at("tags", F.lit("type"))
+    sensor = tag.try_cast("int")
+    from_bucket = points.where(sensor.cast("string") == tag).select(
+        sensor.alias("sensor_id"),
+        F.timestamp_seconds(F.floor(F.col("time_ns") / (seconds * 1_000_000_000)) * seconds).alias("window_start"),
+        F.lit(None).cast("double").alias("topic"),
+        F.col("value").alias("bucket"),
+    )
+    # One grouping over both sides needs no join, and adds up before its shuffle.
+    return from_topic.unionByName(from_bucket).groupBy("sensor_id", "window_start").agg(
+        F.count("topic").alias("topic_n"),
+        F.avg("topic").alias("topic_mean"),
+        F.count("bucket").alias("bucket_n"),
+        F.avg("bucket").alias("bucket_mean"),
+    )
+
+
+def outages(polls: DataFrame) -> DataFrame:
+    """Spells in which a device kept polling a sensor without getting a usable temperature.
+
+    ``polls`` are parsed, distinct polls.  Runs of equal polls are found within
+    each hour first and then joined across hours, so that no sensor's whole
+    history is sorted in one task.
+    """
+    sensor = ["device", "sensor_id"]
+    reason = F.coalesce("reject_reason", F.lit("no_reading")).alias("cause")
+    single = polls.select(
+        *sensor,
+        window_start("polled_at", 3600).alias("hour"),
+        usable(polls).alias("usable"),
+        F.struct("polled_at", "seq", reason).alias("first"),
+        F.lit(1).cast("long").alias("polls"),
+    )
+    runs = _join_runs(_join_runs(single, [*sensor, "hour"]), sensor)
+    following = F.lead("first.polled_at").over(Window.partitionBy(*sensor).orderBy("first"))
+    return runs.withColumn("ended", following).where("not usable").select(
+        F.col("first.seq").alias("first_seq"), *sensor, F.col("first.polled_at").alias("started"), "ended", "polls", "first.cause"
+    )
+
+
+def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Neighbouring runs of the same keys, in order of their first poll, made one where they agree in ``usable``."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    begins = F.coalesce(F.col("usable") != F.lag("usable").over(in_order), F.lit(True))
+    numbered = runs.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    return numbered.groupBy(*keys, "run", "usable").agg(F.min("first").alias("first"), F.sum("polls").alias("polls")).drop("run")

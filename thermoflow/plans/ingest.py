@@ -15,6 +15,7 @@ from thermoflow.operators.averages import window_start
 from thermoflow.operators.changes import flag_changes
 from thermoflow.operators.polls import mark_skipped
 from thermoflow.operators.polls import select_sensors as select_sensors_op
+from thermoflow.operators.reports import outages
 from thermoflow.sinks.statsd import gauge_lines
 from thermoflow.sinks.topic import encode_records, publish_batch
 from thermoflow.sources.device import distinct_polls, parse_responses, usable
@@ -219,3 +220,31 @@ def run_sensor_ingest(spark: SparkSession, folder: str, out: str, bootstrap_serv
     finally:
         readings.unpersist()
     return counts
+
+
+def recover_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Good temperatures that the poller didn't publish: readings of exactly 0 °C, and polls skipped after a bad one."""
+    polls = mark_skipped(parsed_polls(spark, folder))
+    lost = polls.where(F.col("reject_reason").isNull() & F.col("raw").isNotNull() & (F.col("bad") | F.col("skipped")))
+    return lost.select(
+        "seq",
+        "device",
+        "sensor_id",
+        F.col("sensor_id").cast("string").alias("name"),
+        fahrenheit(F.col("raw")).alias("temperature"),
+        F.date_trunc("millisecond", "polled_at").alias("datetimeMs"),
+        F.when(F.col("raw") == 0, "zero").otherwise("skipped").alias("cause"),
+    )
+
+
+def publish_recovered_readings(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Send the recovered readings to the reading topic (Parquet under ``out`` without Kafka servers)."""
+    recovered = recover_readings_job(spark, folder).select(
+        "name", F.col("sensor_id").alias("sensorId"), F.col("temperature").cast("float").alias("temperature"), "datetimeMs"
+    )
+    publish_batch(encode_records(recovered, READING_SCHEMA_ID), READING_TOPIC, bootstrap_servers, f"{out}/topic/{READING_TOPIC}")
+
+
+def sensor_outage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """When each sensor gave no usable temperature, for how many polls and why."""
+    return outages(parsed_polls(spark, folder))

@@ -14,9 +14,11 @@ from thermoflow.operators import averages as avg
 from thermoflow.operators import reports
 from thermoflow.operators.changes import flag_changes as flag_changes_op
 from thermoflow.operators.ordered_log import DEFAULT_BUCKET_WIDTH, consecutive_pairs
+from thermoflow.operators.series import filter_measurement
 from thermoflow.sinks.topic import encode_records as encode_op
+from thermoflow.sinks.topic import publish_batch
 from thermoflow.sources.tables import read_table, spread_for_parsing
-from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, READING_SCHEMA_ID, decode_readings as decode_op
+from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, AVERAGE_TOPIC, READING_SCHEMA_ID, decode_readings as decode_op
 from thermoflow.sources.topic import valid_readings
 
 IDLE_TIMEOUT_SECONDS = 10
@@ -132,3 +134,20 @@ def encode_average_records(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's coldest, warmest and mean temperature and its too hot readings, by UTC day."""
     return reports.daily_sensor_report(topic_readings(spark, folder))
+
+
+def restate_averages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Published averages that readings arrived too late for, with their corrected values."""
+    return avg.restated_windows(avg.flag_late(topic_readings(spark, folder, shared=True)))
+
+
+def publish_restated_averages(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
+    """Send the corrected averages to the average topic (Parquet under ``out`` without Kafka servers)."""
+    framed = encode_op(restate_averages_job(spark, folder), AVERAGE_SCHEMA_ID)
+    publish_batch(framed, AVERAGE_TOPIC, bootstrap_servers, f"{out}/topic/{AVERAGE_TOPIC}")
+
+
+def reconcile_averages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Window averages of the topic and of the bucket side by side, to find where one of them lost data."""
+    points = filter_measurement(read_table(spark, folder, "point_store"), "temp_sensor_reading").where("field = 'value'")
+    return reports.compare_averages(topic_readings(spark, folder), points)
