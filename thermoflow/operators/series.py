@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.schemas import TAG_COLUMNS
+
 SERIES_KEYS = ["measurement", "series", "field"]
 
 # Dashboard thresholds for a temperature panel: green below 80, red from 80.
@@ -50,8 +52,9 @@ def time_range(points: DataFrame, start: dt.datetime, stop: dt.datetime) -> Data
     )
 
 
-def _tag(key: str) -> Column:
-    return F.try_element_at(F.col("tags"), F.lit(key))
+def _tag(points: DataFrame, key: str) -> Column:
+    """A tag's text, from its own column where the table has one."""
+    return F.col(key) if key in TAG_COLUMNS and key in points.columns else F.try_element_at("tags", F.lit(key))
 
 
 def filter_measurement(points: DataFrame, measurement: str) -> DataFrame:
@@ -62,7 +65,7 @@ def filter_tags(points: DataFrame, tags: dict[str, str]) -> DataFrame:
     """Points whose tags hold every given key with exactly the given text."""
     condition = F.lit(True)
     for key, value in tags.items():
-        condition = condition & F.coalesce(_tag(key) == F.lit(value), F.lit(False))
+        condition = condition & (_tag(points, key) == F.lit(value))
     return points.where(condition)
 
 
@@ -70,7 +73,7 @@ def filter_tags_any(points: DataFrame, allowed: dict[str, list[str]]) -> DataFra
     """Points whose tags each take one of their allowed values; a missing tag never matches."""
     condition = F.lit(True)
     for key, values in allowed.items():
-        condition = condition & F.coalesce(_tag(key).isin(values), F.lit(False))
+        condition = condition & _tag(points, key).isin(values)
     return points.where(condition)
 
 

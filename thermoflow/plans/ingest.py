@@ -68,7 +68,13 @@ def ingest_readings(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Readings and quarantine both come from the marked polls, and the change
     # flags read the readings in two branches; parse and mark them once.
     marked = mark_skipped(polls).checkpoint()
-    readings = marked.where(~F.col("bad") & ~F.col("skipped")).select(
+    flagged = flag_changes(reading_rows(marked), ["device", "sensor_id"], "polled_at", ["seq"], "temperature")
+    return flagged, quarantine_rows(marked)
+
+
+def reading_rows(marked: DataFrame) -> DataFrame:
+    """The readings of polls that are neither bad nor skipped."""
+    return marked.where(~F.col("bad") & ~F.col("skipped")).select(
         "seq",
         "device",
         "cycle",
@@ -78,8 +84,11 @@ def ingest_readings(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.date_trunc("millisecond", F.col("polled_at")).alias("datetimeMs"),
         "polled_at",
     )
-    flagged = flag_changes(readings, ["device", "sensor_id"], "polled_at", ["seq"], "temperature")
-    quarantine = marked.where(F.col("bad") | F.col("skipped")).select(
+
+
+def quarantine_rows(marked: DataFrame) -> DataFrame:
+    """The other polls, each with its reason."""
+    return marked.where(F.col("bad") | F.col("skipped")).select(
         "seq",
         "device",
         "cycle",
@@ -92,7 +101,12 @@ def ingest_readings(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.lit("skipped_in_cycle"),
         ).alias("reason"),
     )
-    return flagged, quarantine
+
+
+def topic_records(readings: DataFrame) -> DataFrame:
+    """Readings as records of the reading topic."""
+    temperature = F.col("temperature").cast("float").alias("temperature")
+    return readings.select("name", F.col("sensor_id").alias("sensorId"), temperature, "datetimeMs")
 
 
 def sensor_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,13 +220,7 @@ def run_sensor_ingest(spark: SparkSession, folder: str, out: str, bootstrap_serv
     readings = readings.persist()
     try:
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-        records = readings.select(
-            "name",
-            F.col("sensor_id").alias("sensorId"),
-            F.col("temperature").cast("float").alias("temperature"),
-            "datetimeMs",
-        )
-        framed = encode_records(records, READING_SCHEMA_ID)
+        framed = encode_records(topic_records(readings), READING_SCHEMA_ID)
         publish_batch(framed, READING_TOPIC, bootstrap_servers, f"{out}/topic/{READING_TOPIC}")
         gauge_lines(readings).write.mode("overwrite").parquet(f"{out}/statsd")
         audit_lines(readings).write.mode("overwrite").parquet(f"{out}/audit")
@@ -239,9 +247,7 @@ def recover_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_recovered_readings(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> None:
     """Send the recovered readings to the reading topic (Parquet under ``out`` without Kafka servers)."""
-    recovered = recover_readings_job(spark, folder).select(
-        "name", F.col("sensor_id").alias("sensorId"), F.col("temperature").cast("float").alias("temperature"), "datetimeMs"
-    )
+    recovered = topic_records(recover_readings_job(spark, folder))
     publish_batch(encode_records(recovered, READING_SCHEMA_ID), READING_TOPIC, bootstrap_servers, f"{out}/topic/{READING_TOPIC}")
 
 

@@ -58,6 +58,9 @@ POINT = T.StructType(
 
 POINT_COLUMNS = [f.name for f in POINT.fields]
 
+# Tags that bucket tables also hold as columns, so that filters on them reach the scan.
+TAG_COLUMNS = ["type", "host"]
+
 # Text files landed line by line: JSON replay files and line-protocol files.
 TEXT_LINE = T.StructType(
     [

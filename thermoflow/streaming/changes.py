@@ -1,61 +1,93 @@
 """Change flags on the reading topic as it streams.
 
-Each sensor's last temperature lives in Spark's checkpointed state store
-(``applyInPandasWithState``), so the comparison continues across micro-batches
-and restarts.  Within a batch a sensor's rows are sorted by arrival order
-``(timestamp, partition, offset)``; batches arrive in that order too.
+Readings are compared in arrival order ``(timestamp, partition, offset)``, but a
+micro-batch can hold records of one topic partition that are older than what
+another partition has delivered before.  So readings wait until every partition
+has got past their timestamp.  Then the batch operator flags them, starting from
+each sensor's last temperature, which is part of the job's state like the waiting
+readings.  The flags are the same wherever the stream is cut into batches or
+restarted.  ``close_change_stream`` flags what still waits at the end of the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from thermoflow.functions.avro import float_from_bits
-
-# The temperature leaves Python as its IEEE-754 bits: the pandas-to-Arrow step would turn NaN into null.
-_STATE_OUTPUT = "partition int, offset long, sensorId int, temperature_bits int, changed boolean"
-STATE_SCHEMA = "last float"
-
-
-def _flag_sensor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["timestamp", "partition", "offset"], kind="stable"
-    )
-    previous = float(state.get[0]) if state.exists else 0.0
-    temps = rows["temperature"].to_numpy(dtype=np.float32)
-    before = np.concatenate([np.array([previous], dtype=np.float32), temps[:-1]])
-    changed = np.isnan(temps) | (temps != before)
-    if len(temps):
-        state.update((float(temps[-1]),))
-    yield pd.DataFrame(
-        {
-            "partition": rows["partition"].to_numpy(),
-            "offset": rows["offset"].to_numpy(),
-            "sensorId": rows["sensorId"].to_numpy(),
-            "temperature_bits": temps.view(np.int32),
-            "changed": changed,
-        }
-    )
-
-
-def stream_flag_changes(readings: DataFrame) -> DataFrame:
-    """Flag each streamed reading that differs from its sensor's previous one.
-
-    ``readings`` is a streaming DataFrame of valid readings with partition,
-    offset, timestamp, sensorId and temperature.  The first reading of a sensor
-    is compared with 0.0 and NaN always counts as changed.  Use output mode
-    ``append``.
+
+from thermoflow.operators.changes import flag_changes
+from thermoflow.sources.tables import spread_for_parsing
+from thermoflow.sources.topic import decode_readings, valid_readings
+from thermoflow.streaming.state import next_batch, read_version, write_batch
+
+READING = "partition int, offset long, timestamp timestamp, sensorId int, temperature float"
+CLOCK = "partition int, high timestamp"
+_COLUMNS = [column.split()[0] for column in READING.split(", ")]
+
+
+def flag_after(readings: DataFrame, last: DataFrame) -> DataFrame:
+    """``readings`` with ``changed``; the first of a sensor is compared with its reading in ``last``."""
+    before = last.select("sensorId", "temperature")
+    flagged = flag_changes(readings, ["sensorId"], "timestamp", ["partition", "offset"], "temperature", before=before)
+    return flagged.select("partition", "offset", "sensorId", "temperature", "changed")
+
+
+class ChangeFlagger:
+    """``foreachBatch`` function: writes the flags of readings that no earlier reading can follow any more."""
+
+    def __init__(self, registry_path: str, state_root: str, out: str, partitions: list[int] | None = None):
+        self.registry_path = registry_path
+        self.state_root = state_root
+        self.out = out
+        self.partitions = partitions
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        spark, root = records.sparkSession, self.state_root
+        last = read_version(spark, root, "last", batch_id, READING)
+        decoded = decode_readings(spread_for_parsing(records), spark.read.parquet(self.registry_path)).persist()
+        try:
+            here = decoded.select("partition", F.col("timestamp").alias("high"))
+            clock = read_version(spark, root, "clock", batch_id, CLOCK).unionByName(here)
+            write_batch(clock.groupBy("partition").agg(F.max("high").alias("high")), root, "clock", batch_id)
+
+            reached = read_version(spark, root, "clock", batch_id + 1, CLOCK)
+            if self.partitions:
+                reached = reached.where(F.col("partition").isin(self.partitions))
+            low, seen = reached.agg(F.min("high"), F.count("high")).first()
+            all_seen = seen >= len(self.partitions or [])
+            ready = F.coalesce(F.col("timestamp") < F.lit(low if all_seen else None), F.lit(False))
+
+            waiting = read_version(spark, root, "waiting", batch_id, READING)
+            waiting = waiting.unionByName(valid_readings(decoded).select(*_COLUMNS))
+            write_batch(waiting.where(~ready), root, "waiting", batch_id)
+            latest = F.max_by(F.struct(*_COLUMNS), F.struct("timestamp", "partition", "offset")).alias("reading")
+            newest = last.unionByName(waiting.where(ready)).groupBy("sensorId").agg(latest).select("reading.*")
+            write_batch(newest, root, "last", batch_id)
+            write_batch(flag_after(waiting.where(ready), last), self.out, "changes", batch_id)
+        finally:
+            decoded.unpersist()
+
+
+def start_change_stream(
+    records: DataFrame, registry_path: str, checkpoint: str, out: str, trigger: dict | None = None, partitions: list[int] | None = None
+):
+    """Start flagging a stream of topic records (the Kafka source's columns).
+
+    Flags go to ``out``/changes.  Give the topic's ``partitions`` if some of them
+    may start late.
     """
-    flagged = (
-        readings.select("partition", "offset", "timestamp", "sensorId", F.col("temperature").cast("float"))
-        .groupBy("sensorId")
-        .applyInPandasWithState(_flag_sensor, _STATE_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-    bits = F.col("temperature_bits").cast("long").bitwiseAND(0xFFFFFFFF)
-    return flagged.select("partition", "offset", "sensorId", float_from_bits(bits).alias("temperature"), "changed")
+    writer = ChangeFlagger(registry_path, f"{checkpoint}/state", out, partitions)
+    query = records.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoint}/offsets")
+    return (query.trigger(**trigger) if trigger else query).start()
+
+
+def close_change_stream(spark: SparkSession, checkpoint: str, out: str) -> None:
+    """End of the input: flag the readings that still wait.  A second call writes the same files again."""
+    root = f"{checkpoint}/state"
+    batch_id = next_batch(spark, root, "clock")
+    waiting, last = (read_version(spark, root, name, batch_id, READING) for name in ("waiting", "last"))
+    write_batch(flag_after(waiting, last), out, "changes", f"{batch_id - 1}-closing")
+
+
+def flagged_readings(spark: SparkSession, out: str) -> DataFrame:
+    """Every flag that the stream has written."""
+    return spark.read.parquet(f"{out}/changes").drop("batch")
