@@ -30,3 +30,21 @@ def test_jsonl_files_keep_line_numbers(spark, tmp_dir):
         ("a.jsonl", 4, '{"x": 1}'),
         ("b.jsonl", 1, '{"name": "B", "sensorId": 2, "temperature": 2.5, "datetimeMs": 6}'),
     ]
+
+
+def test_line_numbers_go_on_across_splits(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/landed")
+    expected = {f"{name}.jsonl": [f"{name}{i}" * (i % 7) for i in range(500)] for name in "ab"}
+    for name, lines in expected.items():
+        with open(f"{tmp_dir}/landed/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = replay.read_jsonl_files(spark, f"{tmp_dir}/landed")
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 1000
+    assert all(expected[os.path.basename(r.file)][r.line_no - 1] == r.line for r in rows)
+    assert len({(r.file, r.line_no) for r in rows}) == 1000

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermoflow.schemas import TEXT_LINE
 from thermoflow.sinks.topic import encode_records, publish_batch
 from thermoflow.sources.replay import parse_replay_lines
 from thermoflow.sources.tables import read_table, spread_for_parsing
@@ -31,19 +30,20 @@ def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def read_jsonl_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Landed JSON-lines files as ``file, line_no, line`` rows, read as plain text (no schema inference).
 
-    Line numbers are 1-based per file; a file is read whole by one task so its
-    lines keep their order (``wholetext``), which bounds work by file size.
+    Line numbers are 1-based per file.  Large files are read in several splits; a
+    line's number is its place in its split after the lines of the splits before.
     """
-    files = spark.read.text(paths, wholetext=True).withColumn("file", F.input_file_name())
-    pieces = F.split(F.col("value"), "\n")
-    # A final line break ends the last line; it does not start another one.
-    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select("file", F.posexplode(lines).alias("pos", "line"))
-    return exploded.select(
-        F.col("file").cast(TEXT_LINE["file"].dataType),
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),  # ascends by one from line to line of a split
+        F.col("value").alias("line"),
     )
+    splits = lines.groupBy("file", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("at") - F.col("first") + 1
+    return lines.join(starts, ["file", "split"]).select("file", number.alias("line_no"), "line")
 
 
 def run_replay(
