@@ -167,7 +167,7 @@ def plain_spans(text):
 def test_personal_data_by_form(spark):
     # Made-up addresses and numbers; the card number is a published test number.
     parts = [*"a1b2.@+-() _%é😀", "4111 1111 1111 1111", "1.2.3.4", "a@b.c", "+1 23 456-7890", "300.1.1.1"]
-    docs = rows(spark, random_texts(parts, 3000, 4) + ODD_TEXTS)
+    docs = rows(spark, random_texts(parts, 3000, 4) + ODD_TEXTS + ["é a@b.c, 1.2.3.4 or +1 23 456-7890\n" * 200])
     texts = {r.doc_id: r.text for r in docs.collect()}
     for r in personal_data.find_in_documents(docs).collect():
         assert [tuple(s) for s in r.spans] == plain_spans(texts[r.doc_id]), repr(texts[r.doc_id])

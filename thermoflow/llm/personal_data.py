@@ -48,6 +48,14 @@ TURNS = 3
 MIN_CONFIDENCE = 0.5
 # Distinct identifiers that a pattern without any merit is assumed to have beside its own.
 DOUBT = 2.0
+# Long arrays are worked on in blocks: an array that grows by one element at a time is copied each time.
+BLOCK = 64
+
+
+def _blocks(values: Column) -> Column:
+    """The elements in arrays of at most ``BLOCK``."""
+    last = F.ceil(F.size(values) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.slice(values, (i - 1) * BLOCK + 1, F.lit(BLOCK)))
 
 
 def _occurrences(text: Column, pattern: str, rare: str | None = None) -> Column:
@@ -63,11 +71,18 @@ def _occurrences(text: Column, pattern: str, rare: str | None = None) -> Column:
         end = start + F.length(match["value"])
         return F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), match["before"].alias("before"))))
 
+    def join_blocks(blocks: Column) -> Column:
+        """Places counted from each block's start, moved to count from the text's."""
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda done, b: F.concat(done, F.array(F.element_at(done, -1) + F.element_at(b, -1)["end"])))
+        moved = lambda m, by: m.withField("start", m["start"] + by).withField("end", m["end"] + by)
+        return let(starts, lambda at: F.flatten(F.transform(blocks, lambda b, i: F.transform(b, lambda m: moved(m, F.get(at, i))))))
+
     def place(values: Column) -> Column:
         # The text between matches; what follows the last one is left out.
         between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
         matches = F.zip_with(values, between, lambda value, before: F.struct(value.alias("value"), before.alias("before")))
-        return F.when(F.size(values) > 0, F.aggregate(matches, none, add))
+        placed = let(matches, lambda found: F.transform(_blocks(found), lambda block: F.aggregate(block, none, add)))
+        return F.when(F.size(values) > 0, let(placed, join_blocks))
 
     return F.coalesce(let(found, place), none)
 
@@ -131,11 +146,16 @@ def score_patterns(graph: DataFrame, turns: int = TURNS) -> DataFrame:
 def discover(found: DataFrame) -> DataFrame:
     """``doc_id, text_hash, more``: spans of identifiers in good contexts that no span by form touches."""
 
-    def touches(spans: Column, one: Column) -> Column:
-        return F.exists(spans, lambda s: (s["start"] < one["end"]) & (s["end"] > one["start"]))
+    def touches(first: Column, last: Column):
+        return lambda span: (span["start"] < last["end"]) & (span["end"] > first["start"])
 
-    seen = found.where(F.size("identifiers") > 0).select("doc_id", "text_hash", "spans", F.explode("identifiers").alias("one"))
-    seen = seen.select("doc_id", "text_hash", "one.*", touches(F.col("spans"), F.col("one")).alias("known")).where("pattern <> ''").checkpoint()
+    # Each identifier looks only at the spans near its block.
+    block = F.col("block")
+    near = F.filter("spans", touches(F.get(block, F.lit(0)), F.element_at(block, -1))).alias("near")
+    blocks = found.where(F.size("identifiers") > 0).select("doc_id", "text_hash", "spans", F.explode(_blocks(F.col("identifiers"))).alias("block"))
+    seen = blocks.select("doc_id", "text_hash", near, F.explode("block").alias("one"))
+    known = F.exists("near", touches(F.col("one"), F.col("one"))).alias("known")
+    seen = seen.select("doc_id", "text_hash", "one.*", known).where("pattern <> ''").checkpoint()
     graph = seen.groupBy("pattern", "identifier").agg(F.max(F.col("known") | F.col("key")).alias("seed")).checkpoint()
     good = score_patterns(graph).where(F.col("confidence") >= MIN_CONFIDENCE).select("pattern").checkpoint()
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(DISCOVERED).alias("kind"))
