@@ -80,6 +80,29 @@ def test_vectors_link_as_by_brute_force(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_links_within_a_large_group_of_near_copies_are_found(spark):
+    rng = np.random.default_rng(2)
+    centre = rng.normal(size=64)
+    vectors = np.vstack([rng.normal(size=(4000, 64)), centre + rng.normal(size=(2000, 64)) * 0.25])
+    order = rng.permutation(len(vectors))
+    df = spark.createDataFrame([(i, vectors[at].tolist(), 0) for i, at in enumerate(order)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_duplicate_vectors(df).agg({"n_links": "sum"}).first()[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = int((unit @ unit.T >= 0.93).sum()) - len(unit)
+    assert linked > 1_000_000 and 0.99 * linked <= found <= linked
+
+
+def test_descriptions_widen_with_the_number_of_pivots():
+    rng = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    pivots, one = unit(rng.normal(size=(6000, 64))), unit(rng.normal(size=(1000, 64)))
+    across = rng.normal(size=one.shape)
+    across = unit(across - (across * one).sum(axis=1, keepdims=True) * one)
+    other = 0.93 * one + (1 - 0.93**2) ** 0.5 * across
+    shared = [len(set(a) & set(b)) for a, b in zip(embeddings.describe(one, pivots), embeddings.describe(other, pivots))]
+    assert np.mean(np.array(shared) >= embeddings.SHARED) >= 0.97
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
     entries = [("bad.example", "block", day(10)), ("bad.example", "clear", day(80)), ("ok.bad.example", "allow", day(20)), (None, "block", day(1)), ("x.example", "block", None)]

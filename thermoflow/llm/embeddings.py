@@ -1,13 +1,15 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Pivots are vectors sampled from the table.  Each vector is described by its
-``NEAREST`` closest pivots in order of closeness, and every pivot keeps an
-inverted list of the vectors that name it.  Two vectors are candidates if their
+Pivots are vectors sampled from the table, thinned so that no two of them are near
+copies: the members of a large group would else each name other pivots of the many
+in their midst.  Each vector is described by its closest pivots, ``NEAREST`` or a
+few more where pivots are many, and every pivot keeps an inverted list of the
+vectors that name it.  Two vectors are candidates if their
 descriptions share at least ``SHARED`` pivots; candidates are verified by cosine
 in double precision.
 
 Two descriptions that share ``SHARED`` pivots also share one among the first
-``NEAREST - SHARED + 1`` of each when sorted by pivot number, so only that many
+``n - SHARED + 1`` of each, of ``n`` pivots, when sorted by pivot number, so only that many
 lists need to hold a vector.  A candidate pair is verified in the list of the
 smallest pivot it shares, once.  Long lists are cut into blocks and each pair of
 blocks is one task's work, which handles any length without a cap and without a
@@ -40,6 +42,8 @@ SHARED = 3
 BLOCK = 2048
 # Pivots: this times the square root of the number of vectors, up to a table that is cheap to broadcast.
 PIVOTS_PER_ROOT = 1.0
+# Up to this many pivots NEAREST are enough; each doubling takes one more for the same recall.
+PIVOTS_FOR_NEAREST = 256
 MAX_PIVOTS = 1 << 15
 
 
@@ -48,10 +52,24 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def thin_pivots(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The unit vectors of the sample that are not close to an earlier one that stays.
+
+    Close means up to twice as far (by 1 - cosine) as linked vectors can be, so that
+    a group keeps few pivots even if only a part of its pairs is linked.
+    """
+    stays = np.ones(len(sample), bool)
+    for i in range(len(sample)):
+        if stays[i]:
+            stays[i + 1 :] &= sample[i + 1 :] @ sample[i] < 2 * min_cosine - 1
+    return sample[stays]
+
+
 def describe(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Numbers of the closest pivots of each unit vector, closest first."""
     closeness = vectors @ pivots.T
-    nearest = min(NEAREST, len(pivots))
+    more = max(0, round(math.log2(len(pivots) / PIVOTS_FOR_NEAREST)))
+    nearest = min(NEAREST + more, len(pivots))
     some = np.argpartition(-closeness, nearest - 1, axis=1)[:, :nearest]
     order = np.argsort(-np.take_along_axis(closeness, some, axis=1), axis=1, kind="stable")
     return np.take_along_axis(some, order, axis=1)
@@ -69,17 +87,20 @@ def verify_block(ids: np.ndarray, copies: np.ndarray, pivots: np.ndarray, vector
     linked = cosine >= min_cosine
     if left is right:
         np.fill_diagonal(linked, False)
+    # Only rows with links go on; which pivots they share is counted for all pairs at once.
+    in_left, in_right = linked.any(axis=1), linked.any(axis=0)
+    left, right, linked = left[in_left], right[in_right], linked[np.ix_(in_left, in_right)]
+    numbers, at = np.unique(pivots[np.concatenate([left, right])], return_inverse=True)
+    names = np.zeros((len(left) + len(right), len(numbers)), np.float32)
+    np.put_along_axis(names, at.reshape(-1, pivots.shape[1]), 1, axis=1)
+    one, other = names[: len(left)], names[len(left) :]
+    smaller = numbers < pivot
+    linked &= one @ other.T >= min(SHARED, pivots.shape[1])
+    linked &= one[:, smaller] @ other[:, smaller].T == 0
     a, b = np.nonzero(linked)
     a, b = left[a], right[b]
-    kept = np.empty(len(a), bool)
-    for at in range(0, len(a), 1 << 16):
-        one, other = pivots[a[at : at + (1 << 16)]], pivots[b[at : at + (1 << 16)]]
-        shared = (one[:, :, None] == other[:, None, :]).any(axis=2)
-        smallest = np.where(shared, one, np.iinfo(one.dtype).max).min(axis=1)
-        kept[at : at + (1 << 16)] = (shared.sum(axis=1) >= min(SHARED, pivots.shape[1])) & (smallest == pivot)
-    a, b = a[kept], b[kept]
     counts = np.bincount(a, weights=copies[b], minlength=len(ids))
-    if left is not right:
+    if side.any():
         counts += np.bincount(b, weights=copies[a], minlength=len(ids))
     group = np.arange(len(ids))
     while len(a):
@@ -105,7 +126,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     # A bounded sample by hash: at most MAX_PIVOTS vectors in expectation.
     sample = vectors.where(F.size("vector") == sizes[0]["size"]).where(hash_share(F.col("id"), F.lit(min(1.0, wanted / total))))
     rows = [r["vector"] for r in sample.orderBy("id").select("vector").collect()] or [vectors.first()["vector"]]
-    pivots = vectors.sparkSession.sparkContext.broadcast(_unit_vectors(pa.array(rows)))
+    pivots = vectors.sparkSession.sparkContext.broadcast(thin_pivots(_unit_vectors(pa.array(rows)), min_cosine))
 
     def to_lists(batches):
         for batch in batches:
