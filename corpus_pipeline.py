@@ -18,8 +18,10 @@ from thermoflow.sources.tables import read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without letters."""
+    """Drops documents whose language can't be told: those without letters, also if no language could be learned."""
     profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(language.has_letters(F.col("text")))
     return docs.where(profiles.identify_column(F.col("text"))["lang_pred"] != language.UNDETERMINED)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from thermoflow.llm import byte_bpe, hosts, language, licenses, packing, personal_data, quality
 
 ODD_TEXTS = [None, "", " \n\t", "...", "a", "a b c", "a b c a b c", "日本 é́ 😀", "x" * 70_000, "y 1 " * 20_000]
@@ -38,6 +39,12 @@ def test_languages_are_told_apart_and_odd_texts_have_a_result(spark):
     assert language.learn_profiles(docs.limit(0)).identify("text") == ("und", 0.0)
 
 
+def test_documents_with_letters_stay_when_no_language_is_known(spark):
+    docs = rows(spark, ODD_TEXTS).selectExpr("doc_id", "text", "cast(null as string) lang")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "").collect()
+    assert {r.doc_id for r in kept} == {i for i, t in enumerate(ODD_TEXTS) if any(map(str.isalpha, t or ""))}
+
+
 def test_ngram_counts_do_not_depend_on_blocks(monkeypatch):
     text = "an example text with some words " * 30
     whole = language.count_ngrams(text)

@@ -107,6 +107,11 @@ class LanguageProfiles:
         return F.arrow_udf(identify, "lang_pred string, score double")(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter, by the same rule as for its n-grams."""
+    return F.arrow_udf(lambda texts: pa.array([bool(_LETTERS.search(t.as_py() or "")) for t in texts], pa.bool_()), "boolean")(text)
+
+
 def learn_profiles(labelled: DataFrame, per_language: int = LEARN_FROM_PER_LANGUAGE) -> LanguageProfiles:
     """Learn profiles from ``text`` and ``lang`` of the rows given; rows without a language are passed over.
 
