@@ -114,3 +114,13 @@ def test_captures_are_judged_by_the_entries_of_their_day(spark):
     kept = {r.page_id: r.kept for r in judged.collect()}
     blocked = {i for i, (url, n) in enumerate(captures) if url and ("www.bad" in url and 10 <= n < 80 or "OK" in url and 10 <= n < 20)}
     assert {i for i, k in kept.items() if not k} == blocked and len(kept) == len(captures) + 1
+
+
+def test_repeated_captures_all_stay(spark):
+    at = dt.datetime(2026, 1, 5)
+    captures = [(1, "http://bad.example/", at)] * 3 + [(None, None, None)] * 2 + [(2, "http://good.example/", None)] * 2
+    judged = url_filters.judge_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame([("bad.example", "block", dt.datetime(2026, 1, 1))], "host string, verdict string, dated timestamp"),
+    )
+    assert sorted((r.page_id or 0, r.kept) for r in judged.collect()) == [(0, True)] * 2 + [(1, False)] * 3 + [(2, True)] * 2

@@ -12,7 +12,7 @@ entries of its month, however long a host's history is.
 Defined results: a capture without a URL, with one that has no host, or without a
 fetch time is not judged (``listed`` is false, the rest null).  Of several entries
 for one host and instant the one whose verdict sorts last holds.  Repeated
-captures give one row.  Entries without a host or date are ignored.
+captures are judged once and give a row each.  Entries without a host or date are ignored.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     # A valid host has at most 127 labels.
     labels = F.split(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    keyed = captures.select("*", F.date_trunc("month", "fetched_at").alias("month"), F.explode_outer(hosts).alias("host"))
+    keyed = captures.distinct().select("*", F.date_trunc("month", "fetched_at").alias("month"), F.explode_outer(hosts).alias("host"))
 
     last = captures.agg(F.max("fetched_at").alias("last_fetch"))
     # One row, so the join only adds a constant.
@@ -59,10 +59,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     in_force = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     found = F.when(F.col("entry_host").isNotNull(), F.struct(F.length("entry_host").alias("specific"), "entry_host", "verdict"))
     judged = keyed.join(active, same & in_force, "left").groupBy("page_id", "url", "fetched_at").agg(F.max(found).alias("found"))
-    return judged.select(
-        "page_id",
-        "url",
-        "fetched_at",
+    one, verdict = captures.alias("one"), judged.alias("judged")
+    alike = [F.col(f"one.{c}").eqNullSafe(F.col(f"judged.{c}")) for c in captures.columns]
+    return one.join(verdict, alike).select(
+        "one.*",
         F.col("found").isNotNull().alias("listed"),
         "found.entry_host",
         "found.verdict",
