@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from thermoflow.llm import byte_bpe, hosts, language, licenses, packing, personal_data, quality
+from thermoflow.llm import byte_bpe, hosts, language, licenses, packing, personal_data, quality, token_counts
 
 ODD_TEXTS = [None, "", " \n\t", "...", "a", "a b c", "a b c a b c", "日本 é́ 😀", "x" * 70_000, "y 1 " * 20_000]
 
@@ -214,3 +214,15 @@ def test_a_bad_host_takes_its_good_documents_along_but_small_ones_get_the_benefi
     kept = {(r.source, r.kept) for r in hosts.judge(docs).where("not base_failed").collect()}
     assert kept == {("good", True), ("bad", False), ("small", True), (None, True)}
     assert hosts.judge(docs.limit(0)).count() == 0
+
+
+def test_token_counts_are_those_of_whole_texts(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE)
+    parts = ["a", "b", " ", "  ", "\n", "'", "'s", "1", "½", ".", "é", "日本", "。", "\t", "!", "\x1c", "\x85", "　", "😀", "<|endoftext|>", "<|", "endoftext"]
+    texts = random_texts(parts, 3000, 9) + ["x" * 70_000, "日本語。" * 9000, " " * 50_000 + "a", "y 1 " * 20_000]
+    monkeypatch.setattr(token_counts, "LONG_RUN", 5)
+    counter = token_counts.TokenCounter(path, portion_bytes=100, remember=50)
+    whole = counter.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert counter.count_all(texts) == [len(e.ids) for e in whole]
+    counted = rows(spark, ODD_TEXTS).select(token_counts.count_column(F.col("text"), path).alias("n")).collect()
+    assert [r.n for r in counted] == [len(counter.tokenizer.encode(t or "", add_special_tokens=False).ids) for t in ODD_TEXTS]
