@@ -72,6 +72,30 @@ def _write_state(partition_clock: DataFrame, open_partials: DataFrame, clock: Da
     rows.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
+def add_to_partials(open_partials: DataFrame, kept: DataFrame) -> DataFrame:
+    """Open partials with a batch's readings added, per group and topic partition."""
+    arrival = avg.arrival_key(F.col("timestamp"), F.col("offset"))
+    last_arrival = avg.arrival_key(F.col("last_append"), F.col("last_offset"))
+    new_partials = kept.groupBy(*avg.GROUP_KEYS, "partition").agg(
+        F.sum(F.col("temperature").cast("double")).alias("total"),
+        F.count(F.lit(1)).alias("n"),
+        F.max_by("offset", arrival).alias("last_offset"),
+        F.max_by("datetimeMs", arrival).alias("last_time"),
+        F.max("timestamp").alias("last_append"),
+    )
+    return (
+        open_partials.unionByName(new_partials)
+        .groupBy(*avg.GROUP_KEYS, "partition")
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum("n").alias("n"),
+            F.max_by("last_offset", last_arrival).alias("last_offset"),
+            F.max_by("last_time", last_arrival).alias("last_time"),
+            F.max("last_append").alias("last_append"),
+        )
+    )
+
+
 def step(
     decoded: DataFrame,
     partition_clock: DataFrame,
@@ -103,26 +127,7 @@ def step(
     window_end = avg.shift_seconds(F.col("window_start"), seconds)
     kept = flagged.where(watermark.isNull() | (watermark < window_end))
 
-    arrival = avg.arrival_key(F.col("timestamp"), F.col("offset"))
-    last_arrival = avg.arrival_key(F.col("last_append"), F.col("last_offset"))
-    new_partials = kept.groupBy(*avg.GROUP_KEYS, "partition").agg(
-        F.sum(F.col("temperature").cast("double")).alias("total"),
-        F.count(F.lit(1)).alias("n"),
-        F.max_by("offset", arrival).alias("last_offset"),
-        F.max_by("datetimeMs", arrival).alias("last_time"),
-        F.max("timestamp").alias("last_append"),
-    )
-    partials = (
-        open_partials.unionByName(new_partials)
-        .groupBy(*avg.GROUP_KEYS, "partition")
-        .agg(
-            F.sum("total").alias("total"),
-            F.sum("n").alias("n"),
-            F.max_by("last_offset", last_arrival).alias("last_offset"),
-            F.max_by("last_time", last_arrival).alias("last_time"),
-            F.max("last_append").alias("last_append"),
-        )
-    )
+    partials = add_to_partials(open_partials, kept)
     batch_high = readings.agg(F.max("datetimeMs").alias("high"))
     new_clock = clock.unionByName(batch_high).agg(F.max("high").alias("high"))
     new_partition_clock = (
