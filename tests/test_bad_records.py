@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.avro import decode_frames
 from thermoflow.functions.text import parse_json_object, utc_day
-from thermoflow.operators import averages
+from thermoflow.operators import averages, reports, rollups
 from thermoflow.plans import ingest, logs, panels, readings
 from thermoflow.sources.device import parse_responses
-from thermoflow.sources.line_protocol import parse_lines, points_from_lines
+from thermoflow.sources.line_protocol import parse_lines, points_from_lines, rejected_lines
+from thermoflow.sources.statsd import parse_statsd
 
 
 def test_only_whole_json_objects_count(spark):
@@ -83,3 +84,55 @@ def test_a_repeated_key_does_not_spoil_a_response(spark):
     bodies = ['{"state":{"temperature":1},"state":{"temperature":2000}}', '{"state":{"temperature":2000}} oops']
     polls = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "seq long, status int, body string")
     assert [(r.raw, r.reject_reason) for r in parse_responses(polls).orderBy("seq").collect()] == [(2000, None), (None, "bad_json")]
+
+
+def test_lines_of_any_length_are_parsed_or_set_aside(spark):
+    # Made-up lines, far longer than any real one.
+    many = ",".join(f"k{i}={i}" for i in range(100_000))
+    long = "x" * 1_000_000
+    lines = [
+        f"m,tag={long} value=1 5",
+        f"m,{many} value=2 5",
+        f"m {many} 5",
+        f"m,tag={long},tag=1 value=4 5",
+        f"{long}",
+        f"m value={'1' * 1_000_000}x 5",
+        "m,tag=" + "\\ " * 300_000 + " value=7 5",
+    ]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    parsed = parse_lines(df)
+    found = points_from_lines(parsed).groupBy("line_no").agg(F.count("*").alias("n"), F.max(F.size("tags")).alias("tags")).orderBy("line_no")
+    assert list(map(tuple, found.collect())) == [(0, 1, 1), (1, 1, 100_000), (2, 100_000, 0), (6, 1, 1)]
+    assert {r.line_no: r.reason for r in rejected_lines(parsed).collect()} == {3: "duplicate_tag", 4: "malformed", 5: "bad_value"}
+
+    captured = [f"m,{many}:1|g", f"m,tag={long}:1|g", f"{' ' * 300_000}m{' ' * 300_000}x:2|c{' ' * 300_000}", f"m,{many}", f"m:{'1' * 1_000_000}x|g"]
+    rows = [(i, line, dt.datetime(2026, 3, 1)) for i, line in enumerate(captured)]
+    events = parse_statsd(spark.createDataFrame(rows, "seq long, line string, received_at timestamp")).orderBy("seq")
+    assert [(r.reject_reason, r.value) for r in events.collect()] == [(None, 1.0), (None, 1.0), (None, 2.0), ("malformed", None), ("bad_value", None)]
+
+
+def test_quoted_texts_may_hold_line_ends(spark):
+    lines = ['m note="a\rb",value=1 5', 'm note="a\u2028b\nc",value=2 5', 'm,t=a\rb value=3 5']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    assert sorted(p.value for p in points_from_lines(parse_lines(df)).collect()) == [1.0, 2.0, 3.0]
+
+
+def test_counter_sums_beyond_a_long_stop_nothing(spark):
+    lines = [(i, "big:9000000000000000000|c", dt.datetime(2026, 3, 1)) for i in range(3)]
+    events = parse_statsd(spark.createDataFrame(lines, "seq long, line string, received_at timestamp"))
+    assert [int(r.value) for r in rollups.rollup_counters(events).collect()] == [27 * 10**18]
+
+
+def test_partials_keep_the_time_at_their_highest_offset(spark):
+    at = lambda second: dt.datetime(2026, 3, 1, 0, 0, second)
+    rows = [(0, 1, at(9), "a", 1, 1.0, at(1)), (0, 2, at(5), "a", 1, 2.0, at(2)), (1, 1, at(7), "a", 1, 2.0, at(3))]
+    df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, name string, sensorId int, temperature float, datetimeMs timestamp")
+    assert averages.merge_partials_left_first(averages.partition_partials(df)).first()["last_time"] == at(2)
+
+
+def test_points_just_before_a_window_ends_stay_in_it(spark):
+    end = int(dt.datetime(2026, 3, 1, 0, 10, tzinfo=dt.timezone.utc).timestamp()) * 10**9
+    points = spark.createDataFrame([({"type": "7"}, end + ns, 1.0) for ns in (-100, -1, 0)], "tags map<string,string>, time_ns long, value double")
+    readings_none = spark.createDataFrame([], "sensorId int, datetimeMs timestamp, temperature float")
+    found = reports.compare_averages(readings_none, points).orderBy("window_start").collect()
+    assert [(r.window_start.minute, r.bucket_n) for r in found] == [(0, 2), (10, 1)]

@@ -8,9 +8,8 @@ order is ``(timestamp, partition, offset)`` of the topic records.
 The aggregation runs in two levels so that Spark can combine rows map-side with
 fixed-width hash aggregation buffers:
 
-1. per group and topic partition: sum, count, and the last reading of that
-   partition (highest offset, whose append time is also the greatest, since a
-   partition's offsets rise with append time);
+1. per group and topic partition: sum, count, and the reading of that partition
+   that arrived last;
 2. per group: the partials are added, and the last arrival is the partial with
    the greatest ``(append millisecond, partition)``, packed into one long.
 
@@ -52,8 +51,9 @@ def partition_partials(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
     """Partial aggregates per group and topic partition.
 
     Columns: name, sensorId, window_start, partition, total (double sum), n,
-    last_time (datetimeMs of the record appended last) and last_append
-    (that record's append time).
+    last_time (datetimeMs of the record appended last), last_append
+    (that record's append time) and end_time (datetimeMs at the highest offset,
+    which is another record if append times go back within the partition).
     """
     return (
         with_window(readings, seconds)
@@ -63,6 +63,7 @@ def partition_partials(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
             F.count(F.lit(1)).alias("n"),
             F.max_by("datetimeMs", arrival_key(F.col("timestamp"), F.col("offset"))).alias("last_time"),
             F.max("timestamp").alias("last_append"),
+            F.max_by("datetimeMs", "offset").alias("end_time"),
         )
     )
 
@@ -102,14 +103,14 @@ def window_averages(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> DataF
 def merge_partials_left_first(partials: DataFrame) -> DataFrame:
     """Merge partition partials the way a pairwise merge keeps its left side.
 
-    Sums and counts add; the kept ``last_time`` is that of the lowest partition,
+    Sums and counts add; the kept ``last_time`` is the lowest partition's at its highest offset,
     as when partials are merged in ascending partition order and each merge keeps
     the left accumulator's key and time.
     """
     return partials.groupBy(*GROUP_KEYS).agg(
         F.sum("n").alias("n"),
         (F.sum("total") / F.sum("n")).cast("float").alias("temperature"),
-        F.min_by("last_time", "partition").alias("last_time"),
+        F.min_by("end_time", "partition").alias("last_time"),
     )
 
 

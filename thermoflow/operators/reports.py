@@ -51,9 +51,11 @@ def compare_averages(readings: DataFrame, points: DataFrame, seconds: int = WIND
     )
     tag = F.try_element_at("tags", F.lit("type"))
     sensor = tag.try_cast("int")
+    # In whole nanoseconds: a double would move points close to a window's end into the next one.
+    window_ns = F.col("time_ns") - F.pmod("time_ns", F.lit(seconds * 1_000_000_000))
     from_bucket = points.where(sensor.cast("string") == tag).select(
         sensor.alias("sensor_id"),
-        F.timestamp_seconds(F.floor(F.col("time_ns") / (seconds * 1_000_000_000)) * seconds).alias("window_start"),
+        F.timestamp_micros(F.call_function("div", window_ns, F.lit(1000))).alias("window_start"),
         F.lit(None).cast("double").alias("topic"),
         F.col("value").alias("bucket"),
     )
