@@ -1,6 +1,7 @@
 """Streams that are stopped and restarted between parts of their input."""
 
 import datetime as dt
+import random
 import uuid
 
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from thermoflow.operators.series import filter_tags_any
 from thermoflow.plans import readings
 from thermoflow.schemas import DEVICE_POLL, STATSD_LINE
+from thermoflow.sinks.topic import encode_records
 from thermoflow.sources.tables import read_table, stream_table, table_path
-from thermoflow.streaming.changes import close_change_stream, flagged_readings, start_change_stream
+from thermoflow.streaming.changes import flagged_readings, start_change_stream
 from thermoflow.streaming.ingest import start_ingest_stream
 from thermoflow.streaming.metrics import start_collect_stream
 
@@ -17,19 +19,39 @@ NOW = {"availableNow": True}
 START = dt.datetime(2026, 3, 1)
 
 
+def streamed_flags(spark, folder, registry, parts):
+    """The flags of a stream that is stopped and restarted after each part of its input."""
+    for part in parts:
+        part.write.mode("append").parquet(f"{folder}/inbox")
+        stream = stream_table(spark, f"{folder}/inbox", "reading_records")
+        start_change_stream(stream, registry, f"{folder}/checkpoint", f"{folder}/out", NOW).awaitTermination()
+    return flagged_readings(spark, f"{folder}/out")
+
+
 def test_change_flags_do_not_depend_on_how_batches_cross_in_time(spark, sf001, tmp_dir):
     records = read_table(spark, sf001, "reading_records")
-    partitions = [r[0] for r in records.select("partition").distinct().collect()]
-    for lagging in (False, True):
-        part = F.col("partition") == min(partitions)
-        records.where(~part if lagging else part).write.mode("append").parquet(f"{tmp_dir}/inbox")
-        stream = stream_table(spark, f"{tmp_dir}/inbox", "reading_records")
-        registry = table_path(sf001, "schema_versions")
-        start_change_stream(stream, registry, f"{tmp_dir}/checkpoint", f"{tmp_dir}/out", NOW, partitions).awaitTermination()
-    close_change_stream(spark, f"{tmp_dir}/checkpoint", f"{tmp_dir}/out")
+    first = F.col("partition") == records.agg(F.min("partition")).first()[0]
     batch = readings.flag_changes(spark, sf001)
-    streamed = flagged_readings(spark, f"{tmp_dir}/out").select(*batch.columns)
-    assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).count() == 0
+    streamed = streamed_flags(spark, tmp_dir, table_path(sf001, "schema_versions"), [records.where(~first), records.where(first)])
+    assert streamed.count() == batch.count() > 0 and streamed.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_change_flags_are_corrected_when_a_partition_goes_back_in_time(spark, sf001, tmp_dir):
+    # Made-up readings: append times jump back within the partition, by seconds and by months.
+    rng = random.Random(8)
+    rows = []
+    for offset in range(120):
+        at = START + dt.timedelta(seconds=offset * 60 + rng.choice([0, 0, -90, -4000, -6_000_000]))
+        rows.append((0, offset, at, "a", offset % 3, float(rng.choice([60, 61])), at))
+    made = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, name string, sensorId int, temperature float, datetimeMs timestamp")
+    topic = encode_records(made, 1).selectExpr("binary(null) key", "value", "'sensor-reading' topic", "partition", "offset", "timestamp", "0 timestampType")
+    parts = [topic.where(F.col("offset").between(low, low + 29)) for low in range(0, 120, 30)]
+    found = {r.offset: r.changed for r in streamed_flags(spark, tmp_dir, table_path(sf001, "schema_versions"), parts).collect()}
+    last, expected = {}, {}
+    for _, offset, _, _, sensor, temperature, _ in sorted(rows, key=lambda r: (r[2], r[1])):
+        expected[offset] = temperature != last.get(sensor, 0.0)
+        last[sensor] = temperature
+    assert found == expected and spark.read.parquet(f"{tmp_dir}/out/corrections").count() > 5
 
 
 def test_broken_cycles_and_last_temperatures_outlive_a_run(spark, tmp_dir):
