@@ -19,12 +19,11 @@ def _table():
 
 
 def _day_files(spark, table):
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
-    folder = location.removeprefix("file:")
-    return {
-        os.path.basename(d): sorted(os.path.basename(f) for f in glob.glob(os.path.join(d, "*.parquet")))
-        for d in glob.glob(os.path.join(folder, "day=*"))
-    }
+    """The files that a reader of each day reads, by ``day=...``."""
+    found = {}
+    for file in sorted(spark.table(table).inputFiles()):
+        found.setdefault(file.split("/")[-2], []).append(file)
+    return found
 
 
 def test_sensor_ingest_writes_every_output(spark, data_root, tmp_dir):

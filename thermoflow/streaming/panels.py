@@ -1,9 +1,10 @@
 """Panel refresh: recompute the dashboard tables as new points arrive.
 
-Each micro-batch (every 10 seconds by default) loads its points into the bucket
+Each micro-batch (every 10 seconds by default) appends its points to the bucket
 and recomputes the room panels and the history panel over the 30 minutes before
-``as_of``, the greatest point time the bucket holds.  An idle source runs no
-batch, so every result row carries the ``as_of`` it was computed for.
+``as_of``, the greatest point time written so far.  It rewrites no day and reads only
+the days of these 30 minutes; run ``compact_days`` on the bucket now and then.  An idle
+source runs no batch, so every result row carries the ``as_of`` it was computed for.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.operators.series import time_range
 from thermoflow.plans.panels import history_panel, room_panels
 from thermoflow.schemas import POINT_COLUMNS
+from thermoflow.sinks.bucket import append_points, bucket_marks, ensure_bucket_table, last_writes
 
 PANEL_SPAN = dt.timedelta(minutes=30)
 
@@ -40,24 +43,14 @@ class PanelRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from thermoflow.sinks.bucket import IDENTITY, ensure_bucket_table, overwrite_days
-
         ensure_bucket_table(spark, self.bucket_table, self.location)
-        stored = spark.table(self.bucket_table)
-        # A point written twice within the batch keeps its last write.
-        last = F.max_by(F.struct(*POINT_COLUMNS), "seq").alias("point")
-        batch = batch.groupBy(*IDENTITY).agg(last).select("point.*")
-        touched = batch.select("day").distinct()
-        # Keep the stored rows of touched days, then add the batch (last write wins per point).
-        kept = stored.join(touched, "day", "left_semi").join(batch.select(*IDENTITY), IDENTITY, "left_anti")
-        merged = kept.select(*POINT_COLUMNS).unionByName(batch.select(*POINT_COLUMNS)).checkpoint()
-        overwrite_days(merged, self.bucket_table)
-        bucket = spark.table(self.bucket_table)
-        high = bucket.agg(F.max("time")).first()[0]
-        if high is None:
+        append_points(batch.select(*POINT_COLUMNS), self.bucket_table)
+        _, latest_ns = bucket_marks(spark, self.bucket_table)
+        if latest_ns < 0:
             return
-        as_of = high.replace(tzinfo=dt.timezone.utc) if high.tzinfo is None else high
-        rooms, history = refresh_panels(bucket, as_of, self.span)
+        as_of = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest_ns // 1000)
+        recent = time_range(spark.table(self.bucket_table), as_of - self.span, as_of)
+        rooms, history = refresh_panels(last_writes(recent.select(*POINT_COLUMNS)), as_of, self.span)
         rooms.write.mode("overwrite").parquet(f"{self.out}/room_stat_panels/batch={batch_id}")
         history.write.mode("overwrite").parquet(f"{self.out}/temperatures_over_time/batch={batch_id}")
 
