@@ -111,9 +111,12 @@ def test_statsd_collection_loads_points_into_the_bucket(spark, data_root, tmp_di
     bucket_rows = read_table(spark, folder, "point_store")
     bucket_rows.write.partitionBy("day").saveAsTable(table)
     metrics.run_statsd_collect(spark, read_table(spark, folder, "statsd_lines"), table, f"{tmp_dir}/q")
-    collected = metrics.statsd_collect_job(spark, folder)
     keys = ["measurement", "series", "field", "time_ns"]
-    assert collected.select(*keys, "value").exceptAll(spark.table(table).select(*keys, "value")).count() == 0
+    after, collected = spark.table(table).select(*keys, "value"), metrics.collected_statsd(spark, folder)
+    expected = metrics.statsd_collect_job(spark, folder).select(*keys, "value")
+    assert expected.exceptAll(after).count() == 0 and after.count() == expected.count()
+    assert collected.select(*keys, "value").exceptAll(after).count() == 0
+    assert bucket_rows.join(collected, keys, "left_anti").select(*keys, "value").exceptAll(after).count() == 0
     assert spark.read.parquet(f"{tmp_dir}/q").count() > 0
 
 
