@@ -1,6 +1,7 @@
 """Streams that are stopped and restarted between parts of their input."""
 
 import datetime as dt
+import os
 import random
 import uuid
 
@@ -12,7 +13,7 @@ from thermoflow.schemas import DEVICE_POLL, STATSD_LINE
 from thermoflow.sinks.topic import encode_records
 from thermoflow.sources.tables import read_table, stream_table, table_path
 from thermoflow.streaming.changes import flagged_readings, start_change_stream
-from thermoflow.streaming.ingest import start_ingest_stream
+from thermoflow.streaming.ingest import OPEN_CYCLES, PollIngester, start_ingest_stream
 from thermoflow.streaming.metrics import start_collect_stream
 
 NOW = {"availableNow": True}
@@ -89,3 +90,20 @@ def test_an_interval_split_between_runs_gives_one_point(spark, tmp_dir):
     assert [r.reason for r in spark.read.parquet(f"{tmp_dir}/out/quarantine").collect()] == ["malformed"]
     plan = filter_tags_any(bucket, {"host": ["27", "34"]})._jdf.queryExecution().toString()
     assert "PushedFilters: [In(host, [27,34])]" in plan
+
+
+def test_state_stays_bounded_over_many_batches(spark, sf001, tmp_dir):
+    # Made-up polls: cycle 1 is broken and stays so for later polls until its device is far ahead.
+    def poll(seq, cycle, raw):
+        return (seq, "bridge", cycle, 7, START + dt.timedelta(minutes=seq), 200, f'{{"state": {{"temperature": {raw}}}}}')
+
+    ingester = PollIngester(f"{tmp_dir}/state", f"{tmp_dir}/out")
+    for batch, polls in enumerate([[poll(1, 1, 0)], [poll(2, 1, 2000)], [poll(3, 2, 2100)], [poll(4, OPEN_CYCLES + 1, 2100)], [poll(5, 1, 2200)]]):
+        ingester(spark.createDataFrame(polls, DEVICE_POLL), batch)
+    for name in ("broken", "read_to", "last"):
+        assert sorted(os.listdir(f"{tmp_dir}/state/{name}")) == ["batch=3", "batch=4"]
+    assert spark.read.parquet(f"{tmp_dir}/state/broken/batch=4").count() == 0
+    assert [r.seq for r in spark.read.parquet(f"{tmp_dir}/out/readings").orderBy("seq").collect()] == [3, 4, 5]
+    # A replay of the last batch, by a new run, reads the version before it.
+    PollIngester(f"{tmp_dir}/state", f"{tmp_dir}/out")(spark.createDataFrame([poll(5, 1, 2200)], DEVICE_POLL), 4)
+    assert [r.seq for r in spark.read.parquet(f"{tmp_dir}/out/readings").orderBy("seq").collect()] == [3, 4, 5]

@@ -25,8 +25,7 @@ A batch reads the version of the previous batch id and writes its own, and
 published averages are written per batch id with overwrite.  When a run stops
 mid-batch, Spark replays that batch id with the same records, which rewrites
 the same files: nothing is lost or published twice to the file outputs (the
-Kafka output remains at-least-once).  Old state versions stay in place, like the
-query's own checkpoint files.
+Kafka output remains at-least-once).
 """
 
 from __future__ import annotations
@@ -39,6 +38,7 @@ from thermoflow.operators.ordered_log import with_prior_max
 from thermoflow.sinks.topic import encode_records, publish_batch, to_topic_rows
 from thermoflow.sources.tables import spread_for_parsing
 from thermoflow.sources.topic import AVERAGE_SCHEMA_ID, AVERAGE_TOPIC, decode_readings, valid_readings
+from thermoflow.streaming.state import OldVersions
 
 PARTIAL_SCHEMA = (
     "name string, sensorId int, window_start timestamp, partition int, "
@@ -62,14 +62,16 @@ def _read_state(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFram
     )
 
 
-def _write_state(partition_clock: DataFrame, open_partials: DataFrame, clock: DataFrame, root: str, batch_id: int) -> None:
-    """Write this batch's state version in one job."""
+def _write_state(partition_clock: DataFrame, open_partials: DataFrame, clock: DataFrame, root: str, batch_id: int) -> str:
+    """Write this batch's state version in one job; returns its folder."""
     rows = (
         partition_clock.withColumn("kind", F.lit("partition_clock"))
         .unionByName(open_partials.withColumn("kind", F.lit("open")), allowMissingColumns=True)
         .unionByName(clock.withColumn("kind", F.lit("clock")), allowMissingColumns=True)
     )
-    rows.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    folder = f"{root}/batch={batch_id}"
+    rows.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def add_to_partials(open_partials: DataFrame, kept: DataFrame) -> DataFrame:
@@ -184,6 +186,7 @@ class AverageBatchWriter:
         self.state_root = state_root
         self.out = out
         self.print_averages = print_averages
+        self.old_versions = OldVersions()
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
@@ -198,12 +201,13 @@ class AverageBatchWriter:
         averages = averages.persist()
         try:
             # State first, into this batch id's versions; a replay rewrites them.
-            _write_state(partition_clock, open_partials, clock, root, batch_id)
+            version = _write_state(partition_clock, open_partials, clock, root, batch_id)
             publish_averages(averages, self.out, str(batch_id), self.bootstrap_servers)
             rejects.write.mode("overwrite").parquet(f"{self.out}/quarantine/batch={batch_id}")
             if self.print_averages:
                 lines = averages.select(F.to_json(F.struct("name", "sensorId", "temperature", "datetimeMs")).alias("average"))
                 lines.foreachPartition(print_rows)
+            self.old_versions.remove_before(spark, batch_id, [version])
         finally:
             averages.unpersist()
             partials.unpersist()

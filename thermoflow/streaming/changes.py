@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators.changes import flag_changes
 from thermoflow.sources.tables import spread_for_parsing
 from thermoflow.sources.topic import decode_readings, valid_readings
-from thermoflow.streaming.state import read_additions, read_version, write_batch
+from thermoflow.streaming.state import OldVersions, read_additions, read_version, write_batch
 
 READING = "partition int, offset long, timestamp timestamp, sensorId int, temperature float"
 FLAGGED = f"{READING}, changed boolean"
@@ -68,13 +68,14 @@ class ChangeFlagger:
         self.registry_path = registry_path
         self.state_root = state_root
         self.out = out
+        self.old_versions = OldVersions()
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark, root = records.sparkSession, self.state_root
         decoded = decode_readings(spread_for_parsing(records), spark.read.parquet(self.registry_path))
         new = valid_readings(decoded).select(*_COLUMNS).checkpoint()
         before = read_version(spark, root, "last", batch_id, READING)
-        write_batch(latest_readings(before.unionByName(new)), root, "last", batch_id)
+        version = write_batch(latest_readings(before.unionByName(new)), root, "last", batch_id)
 
         last = before.select("sensorId", arrival().alias("last"))
         late = new.join(last, "sensorId").where(arrival() < F.col("last"))
@@ -91,10 +92,11 @@ class ChangeFlagger:
         flags = flag_changes(rows, ["sensorId"], "timestamp", ["partition", "offset"], "temperature", before=before).checkpoint()
         write_batch(flags.where("was is null").select(*_COLUMNS, "changed"), self.out, "changes", batch_id)
         write_batch(flags.where("was <> changed").select(*_COLUMNS, "changed"), self.out, "corrections", batch_id)
+        self.old_versions.remove_before(spark, batch_id, [version])
 
     def _flags_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """All flags as the earlier batches left them."""
-        earlier = [read_additions(spark, self.out, name, batch_id, FLAGGED, keep_batch=True) for name in ("changes", "corrections")]
+        earlier = [read_additions(spark, self.out, name, batch_id, FLAGGED) for name in ("changes", "corrections")]
         return with_corrections(*earlier)
 
 

@@ -4,6 +4,9 @@ Landing order (``seq``) is the order of everything here: a poll that lands later
 never takes back what has been published.  The job remembers which poll cycles are
 broken, each sensor's last temperature and how far it has read, so the result is
 the same wherever the runs are cut.
+
+A broken cycle is forgotten once its device is ``OPEN_CYCLES`` cycles further; a poll
+that lands later still counts as one of an unbroken cycle.
 """
 
 from __future__ import annotations
@@ -19,17 +22,25 @@ from thermoflow.sinks.topic import encode_records, publish_batch, to_topic_rows
 from thermoflow.sources.device import distinct_polls, parse_responses, usable
 from thermoflow.sources.tables import spread_for_parsing
 from thermoflow.sources.topic import READING_SCHEMA_ID, READING_TOPIC
-from thermoflow.streaming.state import read_additions, read_version, write_batch
+from thermoflow.streaming.state import OldVersions, read_version, write_batch
 
 BROKEN_CYCLE = "device string, cycle long, broken_from long"
 LAST_READING = "device string, sensor_id int, temperature double, seq long"
+OPEN_CYCLES = 100_000
+
+
+def still_open(broken: DataFrame, polls: DataFrame, open_cycles: int = OPEN_CYCLES) -> DataFrame:
+    """Broken cycles with those of ``polls`` added, one row each, without the closed ones."""
+    newly_broken = polls.where(~usable(polls)).select("device", "cycle", F.col("seq").alias("broken_from"))
+    merged = broken.unionByName(newly_broken).groupBy("device", "cycle").agg(F.min("broken_from").alias("broken_from"))
+    newest = polls.groupBy("device").agg(F.max("cycle").alias("newest"))
+    kept = F.coalesce(F.col("cycle") > F.col("newest") - open_cycles, F.lit(True))
+    return merged.join(newest, "device", "left").where(kept).drop("newest")
 
 
 def mark_in_landing_order(polls: DataFrame, broken: DataFrame) -> DataFrame:
     """Add ``bad`` and ``skipped`` to polls; a cycle is broken from its first bad poll on, which may be in ``broken``."""
-    cycle = ["device", "cycle"]
-    first_bad = broken.groupBy(*cycle).agg(F.min("broken_from").alias("broken_from"))
-    marked = polls.withColumn("bad", ~usable(polls)).join(first_bad, cycle, "left")
+    marked = polls.withColumn("bad", ~usable(polls)).join(broken, ["device", "cycle"], "left")
     return marked.withColumn("skipped", F.coalesce(F.col("seq") > F.col("broken_from"), F.lit(False))).drop("broken_from")
 
 
@@ -40,6 +51,7 @@ class PollIngester:
         self.state_root = state_root
         self.out = out
         self.bootstrap_servers = bootstrap_servers
+        self.old_versions = OldVersions()
 
     def __call__(self, landed: DataFrame, batch_id: int) -> None:
         spark, root = landed.sparkSession, self.state_root
@@ -48,11 +60,12 @@ class PollIngester:
         polls = distinct_polls(parse_responses(spread_for_parsing(landed.where(F.col("seq") > read_to)))).persist()
         last = read_version(spark, root, "last", batch_id, LAST_READING)
         try:
-            newly_broken = polls.where(~usable(polls)).groupBy("device", "cycle").agg(F.min("seq").alias("broken_from"))
-            write_batch(newly_broken, root, "broken", batch_id)
-            write_batch(polls.agg(F.greatest(F.max("seq"), F.lit(read_to)).alias("seq")), root, "read_to", batch_id)
-
-            marked = mark_in_landing_order(polls, read_additions(spark, root, "broken", batch_id + 1, BROKEN_CYCLE)).persist()
+            broken = still_open(read_version(spark, root, "broken", batch_id, BROKEN_CYCLE), polls)
+            versions = [
+                write_batch(broken, root, "broken", batch_id),
+                write_batch(polls.agg(F.greatest(F.max("seq"), F.lit(read_to)).alias("seq")), root, "read_to", batch_id),
+            ]
+            marked = mark_in_landing_order(polls, read_version(spark, root, "broken", batch_id + 1, BROKEN_CYCLE)).persist()
             write_batch(quarantine_rows(marked), self.out, "quarantine", batch_id)
             sensor = ["device", "sensor_id"]
             readings = flag_in_chunks(
@@ -63,12 +76,14 @@ class PollIngester:
 
             readings = spark.read.parquet(f"{self.out}/readings/batch={batch_id}")
             newest = last.unionByName(readings.select(*last.columns)).groupBy(*sensor)
-            write_batch(newest.agg(F.max_by("temperature", "seq").alias("temperature"), F.max("seq").alias("seq")), root, "last", batch_id)
+            newest = newest.agg(F.max_by("temperature", "seq").alias("temperature"), F.max("seq").alias("seq"))
+            versions.append(write_batch(newest, root, "last", batch_id))
             write_batch(gauge_lines(readings), self.out, "statsd", batch_id)
             framed = encode_records(topic_records(readings), READING_SCHEMA_ID)
             write_batch(to_topic_rows(framed, READING_TOPIC), self.out, f"topic/{READING_TOPIC}", batch_id)
             if self.bootstrap_servers:
                 publish_batch(framed, READING_TOPIC, self.bootstrap_servers)
+            self.old_versions.remove_before(spark, batch_id, versions)
         finally:
             polls.unpersist()
 

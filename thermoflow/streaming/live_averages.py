@@ -22,7 +22,7 @@ from thermoflow.operators.activity import PROGRESS, merge_progress, with_marks
 from thermoflow.sources.tables import spread_for_parsing
 from thermoflow.sources.topic import decode_readings, valid_readings
 from thermoflow.streaming.averages import PARTIAL_SCHEMA, add_to_partials, print_rows, publish_averages
-from thermoflow.streaming.state import read_version, write_batch
+from thermoflow.streaming.state import OldVersions, read_version, write_batch
 
 IDLE_TIMEOUT_SECONDS = 10
 PASSED = "passed long"
@@ -75,6 +75,7 @@ class LiveAverageWriter:
         self.print_averages = print_averages
         self.bootstrap_servers = bootstrap_servers
         self.timeout_seconds = timeout_seconds
+        self.old_versions = OldVersions()
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark, root = records.sparkSession, self.state_root
@@ -83,14 +84,14 @@ class LiveAverageWriter:
         try:
             averages, *new_state = live_step(valid_readings(decoded), *state, timeout_seconds=self.timeout_seconds)
             averages = averages.select(NAMES).persist()
-            for name, rows in zip(("progress", "passed", "open"), new_state):
-                write_batch(rows, root, name, batch_id)
+            versions = [write_batch(rows, root, name, batch_id) for name, rows in zip(("progress", "passed", "open"), new_state)]
             publish_averages(averages, self.out, str(batch_id), self.bootstrap_servers)
             rejects = decoded.where("reject_reason is not null").select("topic", "partition", "offset", "timestamp", "reject_reason")
             write_batch(rejects, self.out, "quarantine", batch_id)
             if self.print_averages:
                 averages.select(F.to_json(F.struct("name", "sensorId", "temperature", "datetimeMs"))).foreachPartition(print_rows)
             averages.unpersist()
+            self.old_versions.remove_before(spark, batch_id, versions)
         finally:
             decoded.unpersist()
 
