@@ -124,3 +124,30 @@ def test_repeated_captures_all_stay(spark):
         spark.createDataFrame([("bad.example", "block", dt.datetime(2026, 1, 1))], "host string, verdict string, dated timestamp"),
     )
     assert sorted((r.page_id or 0, r.kept) for r in judged.collect()) == [(0, True)] * 2 + [(1, False)] * 3 + [(2, True)] * 2
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    data, at = [], 0
+    for length, count in ((16, 60), (8, 30), (3, 2)):
+        for v in rng.normal(size=(count, length)):
+            for copy in (v, v * 1.01 + 0.001):
+                data.append((at, copy.tolist(), 0))
+                at += 1
+    df = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in embeddings.near_duplicate_vectors(df).collect()}
+    for i, (_, one, _) in enumerate(data):
+        near = [j for j, (_, other, _) in enumerate(data) if i != j and len(other) == len(one) and np.dot(one, other) >= 0.93 * np.linalg.norm(one) * np.linalg.norm(other)]
+        assert found[i].n_links == len(near) >= 1
+
+
+def test_final_dots_and_very_long_hosts(spark):
+    at = dt.datetime(2026, 1, 5)
+    urls = ["http://bad.example./", "http://www.bad.example:80", "http://" + "a." * 100_000 + "bad.example/", "http://" + "a." * 100_000 + "good.example/", "http://../"]
+    judged = url_filters.judge_captures(
+        spark.createDataFrame([(i, url, at) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame([("bad.example.", "block", dt.datetime(2026, 1, 1))], "host string, verdict string, dated timestamp"),
+    )
+    assert {r.page_id: r.kept for r in judged.collect()} == {0: False, 1: False, 2: False, 3: True, 4: True}
+    none = judged.select("page_id", "url", "fetched_at").limit(0)
+    assert url_filters.judge_captures(none, spark.createDataFrame([], "host string, verdict string, dated timestamp")).count() == 0

@@ -124,7 +124,7 @@ def test_packing_keeps_every_token_once_and_the_limits(limits):
 
 
 def test_packed_table_has_each_row_and_takes_an_empty_one(spark):
-    docs = rows(spark, ODD_TEXTS, ids="clash", start="clash")
+    docs = rows(spark, ODD_TEXTS, ids="clash", start="clash", loss_from="clash")
     found = packing.pack_texts(docs, packing.vocabulary_path()).collect()
     assert {r.doc_id for r in found} == set(range(len(ODD_TEXTS)))
     assert packing.pack_texts(docs.limit(0), packing.vocabulary_path()).count() == 0
@@ -226,3 +226,54 @@ def test_token_counts_are_those_of_whole_texts(spark, monkeypatch):
     assert counter.count_all(texts) == [len(e.ids) for e in whole]
     counted = rows(spark, ODD_TEXTS).select(token_counts.count_column(F.col("text"), path).alias("n")).collect()
     assert [r.n for r in counted] == [len(counter.tokenizer.encode(t or "", add_special_tokens=False).ids) for t in ODD_TEXTS]
+
+
+def plain_language(profiles, text):
+    """Distances as the rule states them: how far each n-gram is out of place, or 300 where a profile lacks it."""
+    words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+    joined = f" {' '.join(words)} "
+    grams = Counter(joined[i : i + n] for n in (1, 2, 3) for i in range(len(joined) - n + 1) if joined[i : i + n] != " ")
+    pack = lambda gram: sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram)))
+    own = sorted(grams, key=lambda g: (-grams[g], pack(g)))[:300]
+    distance = {lang: sum(abs(i - ranks[pack(g)]) if pack(g) in ranks else 300 for i, g in enumerate(own)) for lang, ranks in profiles.items()}
+    best = min(sorted(distance), key=distance.get)
+    return best, 1 - distance[best] / min(d for lang, d in distance.items() if lang != best)
+
+
+def test_languages_follow_the_stated_distance():
+    texts = {"en": "the cat sat on the mat and the dog ran off with it ", "de": "der hund und die katze sitzen auf der matte im haus ", "xx": "zzz qqq zz the "}
+    learned = {lang: language.top_ranked(*language.count_ngrams(text)).tolist() for lang, text in texts.items()}
+    profiles = language.LanguageProfiles.build(learned)
+    ranks = {lang: {g: i for i, g in enumerate(grams)} for lang, grams in learned.items()}
+    for text in random_texts(["the ", "der ", "katz", "zz ", "qq", "é", "½", "m", " ", "1", "und "], 500, 3):
+        if any(map(str.isalpha, text)):
+            found = profiles.identify(text)
+            assert found[0] == plain_language(ranks, text)[0] and found[1] == pytest.approx(plain_language(ranks, text)[1])
+        else:
+            assert profiles.identify(text) == ("und", 0.0)
+    assert profiles.identify("½ ² 12") == ("und", 0.0)
+
+
+def test_notices_of_one_family_keep_their_own_label(spark):
+    automaton = licenses.templates()
+    for label, notice in licenses.NOTICES.items():
+        assert [n["label"] for n in automaton.scan(f"before it {notice} and after")["notices"]] == [label]
+    # More runs of one template lie between the halves of a notice than a short list of chains would hold.
+    apart = [(10 + i, 400 - 20 * i, 4, 40) for i in range(6)]
+    assert [(r["start"], r["end"]) for r in licenses.chain("x", [(0, 0, 10, 40), *apart, (17, 12, 20, 40)])] == [(0, 37)]
+    own = rows(spark, ["all of this may be read by everyone who likes it"])
+    found = own.select(licenses.license_spans(F.col("text"), {}, {"free": "this may be read by everyone"}).alias("s")).first()["s"]
+    assert [n["label"] for n in found["notices"]] == ["free"]
+
+
+def test_long_white_space_of_any_kind_is_encoded(ranks_path):
+    bpe = byte_bpe.ByteBpe(ranks_path)
+    for space in ("\xa0", "\x0b", "　", " \u2003"):
+        for text in (f"a{space * 5000}b", f"a{space * 5000}", f"{space * 5000}\x1cb"):
+            assert bpe.encode(text) == bpe.vocabulary.encode_ordinary(text)
+    assert bpe.decode(bpe.encode("　" * 1_000_000 + "x")) == ("　" * 1_000_000 + "x").encode()
+
+
+def test_short_examples_fill_sequences():
+    pieces = [packing.Piece(i, 0, 2, bytes(8), 2, 0) for i in range(5000)]
+    assert len(list(packing.pack(pieces, packing.Limits()))) == -(-10_000 // 2048)

@@ -42,7 +42,7 @@ _BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[a-zA-Z])(?=[0-9.,;:!?()])")
 
 # The pattern's look ahead exhausts the matcher's stack on longer runs than any
 # text should have, so these are cut out as the pattern would.
-_LONG_SPACE = re.compile(r"[ \t\r\n]{4096,}")
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 class ByteBpe:
@@ -67,8 +67,6 @@ class ByteBpe:
     def _encode_part(self, text: str) -> list[int]:
         ids, at = [], 0
         for run in _LONG_SPACE.finditer(text):
-            if text[run.start() - 1 : run.start()].isspace() or text[run.end() : run.end() + 1].isspace():
-                continue  # part of a longer run with rarer kinds of white space
             # The last character of a run belongs to the word that follows, if one does.
             end = run.end() - (run.end() < len(text))
             ids += self.vocabulary.encode_ordinary(text[at : run.start()])

@@ -19,8 +19,9 @@ too.
 
 Only vectors with the same label are compared.  Defined results: vectors that are
 null, empty, zero or hold null or non-finite components, and those without a
-label or of which no copy has an id, link with nothing; so do vectors whose length
-isn't the table's usual one.  Repeated vectors are compared once and counted each.
+label or of which no copy has an id, link with nothing.  Vectors of different lengths
+are not compared; each length has pivots of its own.  Repeated vectors are compared
+once and counted each.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ MIN_COSINE = 0.93
 NEAREST = 8
 SHARED = 3
 BLOCK = 2048
-# Pivots: this times the square root of the number of vectors, up to a table that is cheap to broadcast.
+# Pivots: this times the square root of the number of vectors, up to a table that is cheap to
+# broadcast.  Beyond that lists get longer, which costs time but loses no link.
 PIVOTS_PER_ROOT = 1.0
 # Up to this many pivots NEAREST are enough; each doubling takes one more for the same recall.
 PIVOTS_FOR_NEAREST = 256
@@ -118,35 +120,41 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
 
     ``vectors`` has ``id`` (long), ``label``, ``vector`` (array<double>, valid) and ``copies``.
     """
-    total = vectors.count()
-    wanted = min(MAX_PIVOTS, max(2 * NEAREST, math.ceil(PIVOTS_PER_ROOT * math.sqrt(total))))
-    sizes = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    if not sizes:
-        return vectors.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("other"))
-    # A bounded sample by hash: at most MAX_PIVOTS vectors in expectation.
-    sample = vectors.where(F.size("vector") == sizes[0]["size"]).where(hash_share(F.col("id"), F.lit(min(1.0, wanted / total))))
-    rows = [r["vector"] for r in sample.orderBy("id").select("vector").collect()] or [vectors.first()["vector"]]
-    pivots = vectors.sparkSession.sparkContext.broadcast(thin_pivots(_unit_vectors(pa.array(rows)), min_cosine))
+    wanted = F.least(F.lit(MAX_PIVOTS), F.greatest(F.lit(2 * NEAREST), F.ceil(PIVOTS_PER_ROOT * F.sqrt(F.count("*")))))
+    lengths = vectors.groupBy(F.size("vector").alias("length")).agg((wanted / F.count("*")).alias("share"), F.min("id").alias("least"))
+    # A sample by hash for each length, of MAX_PIVOTS vectors at most in expectation, and one vector for certain.
+    of_length = vectors.select("id", "vector", F.size("vector").alias("length")).join(lengths, "length")
+    sample = of_length.where((F.col("id") == F.col("least")) | hash_share(F.col("id"), F.least(F.lit(1.0), "share")))
+    samples: dict[int, list] = {}
+    for row in sample.orderBy("length", "id").select("length", "vector").collect():
+        samples.setdefault(row["length"], []).append(row["vector"])
+    numbered, first = {}, 0
+    for length, rows in samples.items():
+        numbered[length] = (first, thin_pivots(_unit_vectors(pa.array(rows)), min_cosine))
+        first += len(numbered[length][1])
+    pivots = vectors.sparkSession.sparkContext.broadcast(numbered)
 
     def to_lists(batches):
         for batch in batches:
-            own = batch.filter(pa.compute.equal(pa.compute.list_value_length(batch.column("vector")), pivots.value.shape[1]))
-            if not own.num_rows:
-                continue
-            unit = _unit_vectors(own.column("vector"))
-            named = np.sort(describe(unit, pivots.value), axis=1)
-            lists = max(1, named.shape[1] - SHARED + 1)
-            rows = np.repeat(np.arange(own.num_rows), lists)
-            columns = [own.column(c).take(pa.array(rows)) for c in ("id", "label", "copies")]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *columns,
-                    pa.array(named[:, :lists].ravel().astype(np.int32)),
-                    pa.array([r.tobytes() for r in named.astype(np.int32)], pa.binary()).take(pa.array(rows)),
-                    pa.array([r.tobytes() for r in unit], pa.binary()).take(pa.array(rows)),
-                ],
-                ["id", "label", "copies", "pivot", "pivots", "unit"],
-            )
+            sizes = pa.compute.list_value_length(batch.column("vector"))
+            for length in pa.compute.unique(sizes).to_pylist():
+                yield lists_of(batch.filter(pa.compute.equal(sizes, length)), *pivots.value[length])
+
+    def lists_of(own: pa.RecordBatch, first: int, of_length: np.ndarray) -> pa.RecordBatch:
+        unit = _unit_vectors(own.column("vector"))
+        named = np.sort(describe(unit, of_length), axis=1) + first
+        lists = max(1, named.shape[1] - SHARED + 1)
+        rows = np.repeat(np.arange(own.num_rows), lists)
+        columns = [own.column(c).take(pa.array(rows)) for c in ("id", "label", "copies")]
+        return pa.RecordBatch.from_arrays(
+            [
+                *columns,
+                pa.array(named[:, :lists].ravel().astype(np.int32)),
+                pa.array([r.tobytes() for r in named.astype(np.int32)], pa.binary()).take(pa.array(rows)),
+                pa.array([r.tobytes() for r in unit], pa.binary()).take(pa.array(rows)),
+            ],
+            ["id", "label", "copies", "pivot", "pivots", "unit"],
+        )
 
     lists = vectors.mapInArrow(to_lists, "id long, label long, copies long, pivot int, pivots binary, unit binary")
     lengths = lists.groupBy("label", "pivot").count().where("count > 1").checkpoint()

@@ -14,12 +14,12 @@ learned language every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ PROFILE_LENGTH = 300
 # ranks does not change noticeably with more text.
 LEARN_FROM_PER_LANGUAGE = 4000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _CODE_BITS = 21  # a Unicode code point fits, and three of them fit in one long
 _BLOCK = 1 << 20
 
@@ -66,17 +66,17 @@ def top_ranked(grams: np.ndarray, counts: np.ndarray, length: int = PROFILE_LENG
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Ranks of every profiled n-gram in every language; a missing one has the profile's length as its rank."""
+    """Ranks of every profiled n-gram in every language, or -1 where a language's profile lacks it."""
 
     languages: list[str]
     grams: np.ndarray
     ranks: np.ndarray
 
     @classmethod
-    def build(cls, profiles: dict[str, list[int]], length: int = PROFILE_LENGTH) -> LanguageProfiles:
+    def build(cls, profiles: dict[str, list[int]]) -> LanguageProfiles:
         languages = sorted(profiles)
         grams = np.unique(np.array([g for p in profiles.values() for g in p], dtype=np.int64))
-        ranks = np.full((len(grams), len(languages)), length, dtype=np.int32)
+        ranks = np.full((len(grams), len(languages)), -1, dtype=np.int32)
         for column, language in enumerate(languages):
             ranks[np.searchsorted(grams, profiles[language]), column] = np.arange(len(profiles[language]))
         return cls(languages, grams, ranks)
@@ -89,7 +89,9 @@ class LanguageProfiles:
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         known = self.grams[at] == own
         far = PROFILE_LENGTH
-        distance = np.abs(self.ranks[at[known]] - np.flatnonzero(known)[:, None]).sum(axis=0) + far * int((~known).sum())
+        ranks = self.ranks[at[known]]
+        moved = np.where(ranks < 0, far, np.abs(ranks - np.flatnonzero(known)[:, None]))
+        distance = moved.sum(axis=0) + far * int((~known).sum())
         best = int(np.argmin(distance))
         runner_up = np.delete(distance, best).min(initial=far * len(own))
         return self.languages[best], float(1 - distance[best] / runner_up) if runner_up else 0.0

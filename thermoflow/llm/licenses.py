@@ -6,7 +6,9 @@ every word, the longest run of words ending there that some template holds.  Lon
 runs are then chained by template: matches that follow one another both in the
 document and in the template, with small gaps, make up one covered span.  A span
 that covers enough of its template is reported, so notices with changed or missing
-words are still found.  A license's bare name counts wherever it stands whole.
+words are still found.  Templates that share much text, as those of one family do, can
+claim the same span; the one that is covered best has it.  A license's bare name
+counts wherever it stands whole.
 
 Defined results: a null or empty text has no words and no licenses.
 """
@@ -50,6 +52,22 @@ NOTICES = {
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer.""",
     "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
+        the GNU Lesser General Public License for more details.""",
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means.""",
 }
 
 MIN_RUN = 4  # words of a match that can start or extend a chain
@@ -148,7 +166,7 @@ class TemplateAutomaton:
         return {
             "n_words": len(words),
             "names": [{"label": label, "start": start} for start, label in names],
-            "notices": [n for label, found in sorted(runs.items()) for n in chain(label, found)],
+            "notices": best_covered([n for label, found in sorted(runs.items()) for n in chain(label, found)]),
         }
 
     def _stream(self, numbers: list[int], first: int, after: int, names: list, runs: dict) -> None:
@@ -178,8 +196,11 @@ class TemplateAutomaton:
 def chain(label: str, runs: list[tuple[int, int, int, int]]) -> list[dict]:
     """Spans of chained runs (start in the text, start in the template, words, template's words) that cover enough."""
     chains: list[list[int]] = []  # start, end in the text, end in the template, covered words, template's words
+    within_reach: list[list[int]] = []
     for start, in_template, length, total in sorted(runs):
-        for open_chain in reversed(chains[-4:]):
+        # Runs come in order, so a chain that ended too far before this one can't go on.
+        within_reach = [c for c in within_reach if start - c[1] <= MAX_GAP]
+        for open_chain in reversed(within_reach):
             gap, step = start - open_chain[1], in_template - open_chain[2]
             if -length < gap <= MAX_GAP and -length < step <= MAX_GAP:
                 new = length + min(0, gap, step)
@@ -188,6 +209,7 @@ def chain(label: str, runs: list[tuple[int, int, int, int]]) -> list[dict]:
                 break
         else:
             chains.append([start, start + length, in_template + length, length, total])
+            within_reach.append(chains[-1])
     return [
         {"label": label, "start": start, "end": end, "covered": min(1.0, covered / total)}
         for start, end, _, covered, total in chains
@@ -195,22 +217,38 @@ def chain(label: str, runs: list[tuple[int, int, int, int]]) -> list[dict]:
     ]
 
 
-@lru_cache(maxsize=1)
-def templates() -> TemplateAutomaton:
-    return TemplateAutomaton(LICENSE_NAMES, NOTICES)
+def best_covered(notices: list[dict]) -> list[dict]:
+    """The notices without those that overlap a better covered one, by label and place."""
+    kept: list[dict] = []
+    for notice in sorted(notices, key=lambda n: (-n["covered"], n["start"], n["label"])):
+        if all(notice["end"] <= k["start"] or k["end"] <= notice["start"] for k in kept):
+            kept.append(notice)
+    return sorted(kept, key=lambda n: (n["label"], n["start"]))
+
 
+@lru_cache(maxsize=4)
+def _automaton(names: tuple, notices: tuple) -> TemplateAutomaton:
+    return TemplateAutomaton(dict(names), dict(notices))
 
-def _scan_all(texts: pa.Array) -> pa.Array:
-    automaton = templates()
+
+def templates(names: dict[str, str] = LICENSE_NAMES, notices: dict[str, str] = NOTICES) -> TemplateAutomaton:
+    """The automaton of these templates, built once in each worker."""
+    return _automaton(tuple(names.items()), tuple(notices.items()))
+
+
+def _scan_all(texts: pa.Array, automaton: TemplateAutomaton) -> pa.Array:
     name = pa.struct([("label", pa.string()), ("start", pa.int64())])
     notice = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("covered", pa.float64())])
     kind = pa.struct([("n_words", pa.int64()), ("names", pa.list_(name)), ("notices", pa.list_(notice))])
     return pa.array([automaton.scan(t.as_py()) for t in texts], kind)
 
 
-def license_spans(text: Column) -> Column:
-    """``SPANS`` of a text column: names and notices with their places, counted in words from 0."""
-    return F.arrow_udf(_scan_all, SPANS)(text)
+def license_spans(text: Column, names: dict[str, str] = LICENSE_NAMES, notices: dict[str, str] = NOTICES) -> Column:
+    """``SPANS`` of a text column: names and notices with their places, counted in words from 0.
+
+    ``names`` gives a label for each name, ``notices`` a template text for each label.
+    """
+    return F.arrow_udf(lambda texts: _scan_all(texts, templates(names, notices)), SPANS)(text)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -229,19 +229,19 @@ def pack(examples: Iterable[Piece], limits: Limits, open_at_most: int = 16) -> I
         yield target.pieces
 
 
-def pack_texts(docs: DataFrame, vocabulary_path: str, limits: Limits = Limits()) -> DataFrame:
+def pack_texts(docs: DataFrame, vocabulary_path: str, limits: Limits = Limits(), loss_from: str | None = None) -> DataFrame:
     """Tokenizes ``text`` and packs it; returns ``PIECES``, one row for each piece, its ids included.
 
-    An integer column ``loss_from``, if there is one, says from which token of
-    an example on the tokens bear loss; without it all do.
+    ``loss_from`` names an integer column that says from which token of an example
+    on the tokens bear loss, null for the first; without it all do.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         tokenizer = load(vocabulary_path)
         end = END_TOKEN.to_bytes(ID_BYTES, "little")
         for batch in batches:
-            doc_ids, texts, loss_from = (batch.column(i).to_pylist() for i in range(3))
-            for doc_id, ids, first_loss in zip(doc_ids, tokenizer.encode_all([t or "" for t in texts]), loss_from):
+            doc_ids, texts, first_losses = (batch.column(i).to_pylist() for i in range(3))
+            for doc_id, ids, first_loss in zip(doc_ids, tokenizer.encode_all([t or "" for t in texts]), first_losses):
                 length = len(ids) // ID_BYTES + 1
                 yield Piece(doc_id, 0, length, ids + end, length, first_loss)
 
@@ -264,8 +264,8 @@ def pack_texts(docs: DataFrame, vocabulary_path: str, limits: Limits = Limits())
         kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    loss_from = F.coalesce(F.col("loss_from").cast("long"), F.lit(0)) if "loss_from" in docs.columns else F.lit(0)
-    return docs.select(F.col("doc_id").cast("long"), "text", loss_from).mapInArrow(pack_partition, PIECES)
+    first_loss = F.coalesce(F.col(loss_from).cast("long"), F.lit(0)) if loss_from else F.lit(0)
+    return docs.select(F.col("doc_id").cast("long"), "text", first_loss).mapInArrow(pack_partition, PIECES)
 
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:

@@ -42,7 +42,8 @@ _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TOKEN = "[A-Za-z0-9._%+@-]"
 IDENTIFIER = rf"(?<!{_TOKEN})(?=[A-Za-z._%+@-]*+[0-9]){_TOKEN}{{7,}}[A-Za-z0-9]"
 KEY = "[0-9a-fA-F]{32,}"
-CONTEXT = r"\S+\s+\S*$|\S+$"  # the last words before it, with what stands between
+# The last words before it, with what stands between, as they read in the reversed text.
+CONTEXT = r"^\S*+\s++\S++|^\S++"
 
 TURNS = 3
 MIN_CONFIDENCE = 0.5
@@ -120,7 +121,7 @@ def find_in_documents(docs: DataFrame) -> DataFrame:
             F.xxhash64(m["value"]).alias("identifier"),
             m["value"].rlike(f"^{KEY}$").alias("key"),
             # Numbers count as the same word whatever their digits are.
-            F.regexp_replace(F.lower(F.regexp_extract(F.right(m["before"], F.lit(80)), CONTEXT, 0)), "[0-9]+", "0").alias("pattern"),
+            F.regexp_replace(F.lower(F.reverse(F.regexp_extract(F.reverse(m["before"]), CONTEXT, 0))), "[0-9]+", "0").alias("pattern"),
         ),
     )
     return fence(

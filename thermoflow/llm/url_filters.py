@@ -20,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoflow.functions.bind import let
+
 ALLOW, BLOCK, CLEAR = "allow", "block", "clear"
+MOST_LABELS = 127
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``clear`` ends what was set before and starts nothing.
     """
     dated = entries.where("host is not null and dated is not null")
-    dated = dated.groupBy(F.lower(F.trim("host")).alias("host"), "dated").agg(F.max("verdict").alias("verdict"))
+    dated = dated.groupBy(F.rtrim(F.lower(F.trim("host")), F.lit(".")).alias("host"), "dated").agg(F.max("verdict").alias("verdict"))
     following = F.lead("dated").over(Window.partitionBy("host").orderBy("dated"))
     return dated.select("host", "verdict", F.col("dated").alias("valid_from"), following.alias("valid_to")).where(F.col("verdict") != CLEAR)
 
@@ -37,9 +40,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``page_id, url, fetched_at, listed, entry_host, verdict, kept`` for each of ``captures`` (page_id, url, fetched_at)."""
     captures = captures.select("page_id", "url", "fetched_at")
-    # A valid host has at most 127 labels.
-    labels = F.split(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    # A host with a final dot is the same host.  No listed host has more labels than a host can have.
+    labels = F.slice(F.reverse(F.split(F.rtrim(host, F.lit(".")), r"\.")), 1, MOST_LABELS)
+    hosts = let(labels, lambda last: F.transform(F.sequence(F.lit(1), F.size(last)), lambda i: F.array_join(F.reverse(F.slice(last, 1, i)), ".")))
     keyed = captures.distinct().select("*", F.date_trunc("month", "fetched_at").alias("month"), F.explode_outer(hosts).alias("host"))
 
     last = captures.agg(F.max("fetched_at").alias("last_fetch"))
