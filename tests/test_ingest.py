@@ -14,6 +14,7 @@ SQL_QUERIES = [
     ("cut_poll_cycle", ingest.cut_poll_cycle, ["seq"]),
     ("select_sensors", ingest.select_sensors, None),
     ("sensor_ingest_job", ingest.sensor_ingest_job, ["seq"]),
+    ("sensor_ingest_strict", ingest.sensor_ingest_strict, ["seq"]),
     ("export_statsd_gauges", ingest.export_statsd_gauges, ["seq", "n"]),
     ("reading_audit_log", ingest.reading_audit_log, ["seq", "kind"]),
     ("device_to_panel", ingest.device_to_panel, ["sensor_id", "time"]),

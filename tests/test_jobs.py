@@ -57,6 +57,18 @@ def test_replay_publishes_valid_lines_and_quarantines_the_rest(spark, data_root,
     assert reasons == {"bad_json", "missing_field", "bad_type"}
 
 
+def test_fail_fast_ingest_reports_where_each_device_stopped(spark, data_root, tmp_dir):
+    folder = os.path.join(data_root, "odd")
+    counts = ingest.run_sensor_ingest(spark, folder, tmp_dir, fail_fast=True)
+    assert counts["readings"] == ingest.sensor_ingest_strict(spark, folder).count() == spark.read.parquet(f"{tmp_dir}/topic/sensor-reading").count()
+    stopped = {r.device: (r.seq, r.reason) for r in spark.read.parquet(f"{tmp_dir}/stopped").collect()}
+    rejected = ingest.ingest_device_responses(spark, folder).where("reject_reason is not null").orderBy("polled_at", "seq")
+    first = {}
+    for r in rejected.collect():
+        first.setdefault(r.device, (r.seq, r.reject_reason))
+    assert stopped == first and first
+
+
 def test_line_protocol_load_rewrites_only_touched_days_and_is_idempotent(spark, data_root, tmp_dir):
     folder = os.path.join(data_root, "sf0.01")
     table = _table()

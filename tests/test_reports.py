@@ -1,7 +1,11 @@
 import datetime as dt
+import uuid
+
+from pyspark.sql import functions as F
 
 from thermoflow.operators.reports import daily_sensor_report
 from thermoflow.plans import readings
+from thermoflow.sources.tables import read_table
 
 SCHEMA = "partition int, offset long, timestamp timestamp, name string, sensorId int, temperature float, datetimeMs timestamp"
 
@@ -28,3 +32,23 @@ def test_sending_all_records_again_changes_nothing(spark, sf001):
     again = topic.withColumn("offset", topic["offset"] + 1_000_000)
     once, twice = daily_sensor_report(topic).drop("name", "mean"), daily_sensor_report(topic.union(again)).drop("name", "mean")
     assert once.count() > 0 and once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_holes_in_the_bucket_are_filled_once(spark, sf001):
+    table = f"bucket_{uuid.uuid4().hex[:10]}"
+    whole = read_table(spark, sf001, "point_store")
+    gap = F.col("time").between(F.lit(dt.datetime(2026, 3, 5)), F.lit(dt.datetime(2026, 3, 7)))
+    whole.where(~gap).write.partitionBy("day").saveAsTable(table)
+    topic = readings.topic_readings(spark, sf001, shared=True)
+
+    window = lambda at: int(at.replace(tzinfo=dt.timezone.utc).timestamp()) // 600
+    stored = {(r.tags.get("type"), r.time_ns // 600_000_000_000) for r in spark.table(table).where("measurement = 'temp_sensor_reading' and field = 'value'").collect()}
+    expected = {}
+    for r in sorted(topic.collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        if r.temperature == r.temperature and (str(r.sensorId), window(r.datetimeMs)) not in stored:
+            expected[f"host={r.sensorId},metric_type=gauge,type={r.sensorId}", r.datetimeMs] = r.temperature
+    before = spark.table(table).count()
+    assert readings.run_backfill(spark, topic, table) == len(expected) > 10
+    added = spark.table(table).join(whole.select("seq"), "seq", "left_anti")
+    assert {(r.series, r.time): r.value for r in added.collect()} == expected
+    assert readings.run_backfill(spark, topic, table) == 0 and spark.table(table).count() == before + len(expected)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from thermoflow.functions.text import utc_day
 from thermoflow.operators.averages import WINDOW_SECONDS, window_start
 from thermoflow.sources.device import usable
+from thermoflow.sources.line_protocol import series_key
 
 RED_FROM = 80.0
+# The furthest time from the epoch whose nanoseconds fit in a long.
+MOST_MICROS = ((1 << 63) - 1) // 1000
 
 
 def daily_sensor_report(readings: DataFrame) -> DataFrame:
@@ -68,6 +71,32 @@ def compare_averages(readings: DataFrame, points: DataFrame, seconds: int = WIND
     )
 
 
+def missing_points(readings: DataFrame, points: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Gauge points for the windows in which the topic has a sensor's readings and the bucket has nothing.
+
+    One point for each sensor and event time, with the value that arrived last.  NaN
+    and times beyond what nanoseconds in a long can tell give none.
+    """
+    averages = compare_averages(readings, points, seconds)
+    holes = averages.where("topic_n > 0 and bucket_n = 0").select(F.col("sensor_id").alias("sensorId"), "window_start")
+    micros = F.unix_micros("datetimeMs")
+    usable_readings = readings.where(~F.isnan("temperature") & micros.between(-MOST_MICROS, MOST_MICROS))
+    in_holes = usable_readings.withColumn("window_start", window_start("datetimeMs", seconds)).join(holes, ["sensorId", "window_start"], "left_semi")
+    value = F.max_by(F.col("temperature").cast("double"), F.struct("timestamp", "partition", "offset")).alias("value")
+    sensor = F.col("sensorId").cast("string")
+    tags = F.create_map(F.lit("host"), sensor, F.lit("metric_type"), F.lit("gauge"), F.lit("type"), sensor)
+    return in_holes.groupBy("sensorId", "datetimeMs").agg(value).select(
+        F.lit("temp_sensor_reading").alias("measurement"),
+        tags.alias("tags"),
+        series_key(tags).alias("series"),
+        F.lit("value").alias("field"),
+        "value",
+        F.col("datetimeMs").alias("time"),
+        (micros * 1000).alias("time_ns"),
+        utc_day(F.col("datetimeMs")).alias("day"),
+    )
+
+
 def outages(polls: DataFrame) -> DataFrame:
     """Spells in which a device kept polling a sensor without getting a usable temperature.
 

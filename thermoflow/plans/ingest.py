@@ -25,6 +25,8 @@ from thermoflow.sources.topic import READING_SCHEMA_ID, READING_TOPIC
 PANEL_SENSORS = [27, 34]
 GAUGE_INTERVAL_SECONDS = 10
 PANEL_WINDOW_SECONDS = 300
+# Why a poll gives no reading although its response was good.
+NO_FAILURES = ["no_reading", "skipped_in_cycle"]
 
 
 def parsed_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +129,28 @@ def sensor_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stopped_devices(quarantine: DataFrame) -> DataFrame:
+    """``device, polled_at, seq, reason`` of each device's first failed response; a null or zero temperature is no failure."""
+    failed = quarantine.where(~F.col("reason").isin(NO_FAILURES))
+    first = F.min(F.struct("polled_at", "seq", "reason")).alias("first")
+    return failed.groupBy("device").agg(first).select("device", "first.*")
+
+
+def before_failure(readings: DataFrame, stopped: DataFrame) -> DataFrame:
+    """The readings that a device gave before its first failed response, for pollers that end with it."""
+    ends = stopped.select("device", F.struct("polled_at", "seq").alias("end"))
+    in_time = F.col("end").isNull() | (F.struct("polled_at", "seq") < F.col("end"))
+    return readings.join(ends, "device", "left").where(in_time).drop("end")
+
+
+def sensor_ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Published readings if the first failed response of a device ends its ingest."""
+    readings, quarantine = ingest_readings(parsed_polls(spark, folder))
+    return before_failure(readings, stopped_devices(quarantine)).select(
+        "seq", "device", "sensor_id", "name", "temperature", "datetimeMs", "changed"
+    )
+
+
 def export_statsd_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """The StatsD gauge lines of every published reading."""
     return gauge_lines(sensor_ingest_readings(spark, folder))
@@ -208,15 +232,24 @@ def device_to_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel_means_from_readings(sensor_ingest_readings(spark, folder))
 
 
-def run_sensor_ingest(spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None) -> dict:
+def run_sensor_ingest(
+    spark: SparkSession, folder: str, out: str, bootstrap_servers: str | None = None, fail_fast: bool = False
+) -> dict:
     """Run the ingest job and write all of its outputs under ``out``.
 
     Writes ``quarantine`` (rejected, dropped and skipped polls with a reason),
     the reading topic (Kafka when ``bootstrap_servers`` is given, else Parquet
     under ``topic/sensor-reading``), ``statsd`` gauge lines and ``audit`` log
     lines.  The readings are persisted once and shared by all writers.
+
+    With ``fail_fast`` a device's first failed response ends its ingest: only the
+    readings before it go out, and ``stopped`` reports it.
     """
     readings, quarantine = ingest_readings(parsed_polls(spark, folder))
+    if fail_fast:
+        stopped = stopped_devices(quarantine).checkpoint()
+        stopped.write.mode("overwrite").parquet(f"{out}/stopped")
+        readings = before_failure(readings, stopped)
     readings = readings.persist()
     try:
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")

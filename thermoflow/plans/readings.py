@@ -15,6 +15,7 @@ from thermoflow.operators import reports
 from thermoflow.operators.changes import flag_changes as flag_changes_op
 from thermoflow.operators.ordered_log import DEFAULT_BUCKET_WIDTH, consecutive_pairs
 from thermoflow.operators.series import filter_measurement
+from thermoflow.sinks.bucket import append_points, bucket_marks, ensure_bucket_table
 from thermoflow.sinks.topic import encode_records as encode_op
 from thermoflow.sinks.topic import publish_batch
 from thermoflow.sources.tables import read_table, spread_for_parsing
@@ -147,7 +148,28 @@ def publish_restated_averages(spark: SparkSession, folder: str, out: str, bootst
     publish_batch(framed, AVERAGE_TOPIC, bootstrap_servers, f"{out}/topic/{AVERAGE_TOPIC}")
 
 
+def gauge_points(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_measurement(read_table(spark, folder, "point_store"), "temp_sensor_reading").where("field = 'value'")
+
+
+def backfill_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Points that the bucket lacks where gauges were lost, from the readings that the topic still holds."""
+    found = reports.missing_points(topic_readings(spark, folder, shared=True), gauge_points(spark, folder))
+    return found.select("measurement", "series", "field", "time_ns", "value")
+
+
+def run_backfill(spark: SparkSession, readings: DataFrame, table: str) -> int:
+    """Add the missing points to the bucket table; returns their number, 0 if run again."""
+    ensure_bucket_table(spark, table)
+    stored = filter_measurement(spark.table(table), "temp_sensor_reading").where("field = 'value'")
+    last_seq, _ = bucket_marks(spark, table)
+    missing = reports.missing_points(readings, stored).withColumn("seq", last_seq + 1 + F.monotonically_increasing_id()).checkpoint()
+    count = missing.count()
+    if count:
+        append_points(missing, table)
+    return count
+
+
 def reconcile_averages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Window averages of the topic and of the bucket side by side, to find where one of them lost data."""
-    points = filter_measurement(read_table(spark, folder, "point_store"), "temp_sensor_reading").where("field = 'value'")
-    return reports.compare_averages(topic_readings(spark, folder), points)
+    return reports.compare_averages(topic_readings(spark, folder), gauge_points(spark, folder))
