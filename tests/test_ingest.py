@@ -20,6 +20,7 @@ SQL_QUERIES = [
     ("device_to_panel", ingest.device_to_panel, ["sensor_id", "time"]),
     ("recover_readings_job", ingest.recover_readings_job, ["seq"]),
     ("sensor_outage_report", ingest.sensor_outage_report, ["first_seq"]),
+    ("temperature_spike_report", ingest.temperature_spike_report, ["seq"]),
 ]
 
 

@@ -89,3 +89,26 @@ def consecutive_pairs(
         .select(*log_keys, "prev_value", F.col("_first").alias("next_value"))
     )
     return inside.unionByName(straddling)
+
+
+def with_neighbours(rows: DataFrame, keys: list[str], chunk: Column, order_cols: list[str], value_col: str, reach: int) -> DataFrame:
+    """Add ``neighbours``: the values of up to ``reach`` rows directly before and after each row of its keys.
+
+    ``chunk`` cuts the order into stretches that ascend with it.  Only the outer rows of a
+    stretch lack neighbours there; they find them among the outer rows of all stretches,
+    where their true neighbours still stand next to them.  Values must not be null.
+    """
+
+    def sides(*partition: str) -> tuple[Column, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(*order_cols)
+        return tuple(F.collect_list(value_col).over(in_order.rowsBetween(*frame)) for frame in ((-reach, -1), (1, reach)))
+
+    before, after = sides(*keys, "_chunk")
+    near = rows.withColumn("_chunk", chunk).withColumns({"_before": before, "_after": after})
+    full = {side: F.size(side) == reach for side in ("_before", "_after")}
+    inner = full["_before"] & full["_after"]
+    outer = near.where(~inner).withColumns(
+        {side: F.when(full[side], F.col(side)).otherwise(found) for side, found in zip(full, sides(*keys))}
+    )
+    complete = near.where(inner).unionByName(outer)
+    return complete.withColumn("neighbours", F.concat("_before", "_after")).drop("_chunk", "_before", "_after")

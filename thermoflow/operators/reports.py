@@ -1,18 +1,24 @@
-"""Reports for people who look after the sensors: daily summaries, lost data and outages."""
+"""Reports for people who look after the sensors: daily summaries, lost data, outages, overheating, batteries and false values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import utc_day
 from thermoflow.operators.averages import WINDOW_SECONDS, window_start
+from thermoflow.operators.ordered_log import consecutive_pairs, with_neighbours
 from thermoflow.sources.device import usable
 from thermoflow.sources.line_protocol import series_key
 
 RED_FROM = 80.0
 # The furthest time from the epoch whose nanoseconds fit in a long.
 MOST_MICROS = ((1 << 63) - 1) // 1000
+DAY_SECONDS = 86_400
+DAY_NS = DAY_SECONDS * 1_000_000_000
+# A poll is compared with this many polls on either side, and may differ from their median by this much (0.01 °C).
+SPIKE_REACH = 3
+SPIKE_FROM = 1000
 
 
 def daily_sensor_report(readings: DataFrame) -> DataFrame:
@@ -113,16 +119,85 @@ def outages(polls: DataFrame) -> DataFrame:
         F.struct("polled_at", "seq", reason).alias("first"),
         F.lit(1).cast("long").alias("polls"),
     )
-    runs = _join_runs(_join_runs(single, [*sensor, "hour"]), sensor)
+    total = F.sum("polls").alias("polls")
+    runs = _join_runs(_join_runs(single, [*sensor, "hour"], "usable", total), sensor, "usable", total)
     following = F.lead("first.polled_at").over(Window.partitionBy(*sensor).orderBy("first"))
     return runs.withColumn("ended", following).where("not usable").select(
         F.col("first.seq").alias("first_seq"), *sensor, F.col("first.polled_at").alias("started"), "ended", "polls", "first.cause"
     )
 
 
-def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Neighbouring runs of the same keys, in order of their first poll, made one where they agree in ``usable``."""
+def _join_runs(runs: DataFrame, keys: list[str], alike: str, total: Column) -> DataFrame:
+    """Neighbouring runs of the same keys, in order of their ``first``, made one where they agree in ``alike``."""
     in_order = Window.partitionBy(*keys).orderBy("first")
-    begins = F.coalesce(F.col("usable") != F.lag("usable").over(in_order), F.lit(True))
+    begins = F.coalesce(F.col(alike) != F.lag(alike).over(in_order), F.lit(True))
     numbered = runs.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
-    return numbered.groupBy(*keys, "run", "usable").agg(F.min("first").alias("first"), F.sum("polls").alias("polls")).drop("run")
+    return numbered.groupBy(*keys, "run", alike).agg(F.min("first").alias("first"), total).drop("run")
+
+
+def overheating_alerts(readings: DataFrame, red_from: float = RED_FROM) -> DataFrame:
+    """Each unbroken run of a sensor's readings at or above ``red_from``, in event time.
+
+    ``ended`` is the time of the reading that ended it, null while it is open.  Readings
+    of one sensor and instant are one, with the highest of their temperatures; NaN is none.
+    Runs are joined across hours like those of ``outages``.
+    """
+    instants = readings.where(~F.isnan("temperature")).groupBy("sensorId", "datetimeMs").agg(F.max("temperature").alias("peak"))
+    single = instants.select(
+        "sensorId",
+        window_start("datetimeMs", 3600).alias("hour"),
+        (F.col("peak") >= red_from).alias("hot"),
+        F.col("datetimeMs").alias("first"),
+        "peak",
+    )
+    peak = F.max("peak").alias("peak")
+    runs = _join_runs(_join_runs(single, ["sensorId", "hour"], "hot", peak), ["sensorId"], "hot", peak)
+    following = F.lead("first").over(Window.partitionBy("sensorId").orderBy("first"))
+    return runs.withColumn("ended", following).where("hot").select("sensorId", F.col("first").alias("started"), "ended", "peak")
+
+
+def temperature_spikes(polls: DataFrame) -> DataFrame:
+    """Polls whose temperature lies more than 10 °C from the median of the polls around them.
+
+    ``polls`` are parsed, distinct polls; those without a usable temperature play no part.
+    """
+    values = polls.where(usable(polls)).select(
+        "seq", "device", "sensor_id", "polled_at", "raw", F.col("raw").cast("double").alias("value")
+    )
+    day = window_start("polled_at", DAY_SECONDS)
+    near = with_neighbours(values, ["device", "sensor_id"], day, ["polled_at", "seq"], "value", SPIKE_REACH)
+    ordered, count = F.sort_array("neighbours"), F.size("neighbours")
+    # The two middle values, which are the same one if their number is odd.
+    middle = [F.get(ordered, F.call_function("div", n, F.lit(2)).cast("int")) for n in (count - 1, count)]
+    expected = near.where(count > 0).withColumn("expected", (middle[0] + middle[1]) / 2)
+    return expected.where(F.abs(F.col("value") - F.col("expected")) > SPIKE_FROM).drop("value", "neighbours")
+
+
+def battery_forecast(points: DataFrame) -> DataFrame:
+    """When each battery runs empty, by the straight line through its levels since it was last changed.
+
+    A level above the one before it means a new battery.  ``days_left`` counts from the
+    latest point; it is null if the level has not moved and 0 if the line is below 0 already.
+    """
+    finite = F.abs("value") < float("inf")
+    levels = points.where((F.col("measurement") == "sensor_battery") & (F.col("field") == "level") & finite).select(
+        "series", "time_ns", "value", F.try_element_at("tags", F.lit("host")).alias("host")
+    )
+    steps = consecutive_pairs(levels.withColumn("point", F.struct("value", "time_ns")), ["series"], "time_ns", "point", DAY_NS)
+    changed_ns = F.max(F.when(F.col("next_value.value") > F.col("prev_value.value"), F.col("next_value.time_ns")))
+    # A series with a single point has no step and stays without a row here.
+    first = steps.groupBy("series").agg(F.coalesce(changed_ns, F.min("prev_value.time_ns")).alias("first_ns"))
+    counted = levels.join(first, "series", "left").where("first_ns is null or time_ns >= first_ns")
+    # Decimals, since the distance of two longs may not fit in one.
+    days = (F.col("time_ns").cast("decimal(20,0)") - F.col("first_ns")).cast("double") / DAY_NS
+    lines = counted.withColumn("days", days).groupBy("series").agg(
+        F.max_by(F.struct("host", F.col("value").alias("level")), "time_ns").alias("latest"),
+        F.min("time_ns").alias("since_ns"),
+        F.max("days").alias("latest_days"),
+        F.when(F.min("value") < F.max("value"), F.regr_slope("value", "days")).alias("slope"),
+        F.avg("days").alias("mean_days"),
+        F.avg("value").alias("mean_level"),
+    )
+    left = F.col("mean_days") - F.try_divide("mean_level", "slope") - F.col("latest_days")
+    # greatest() passes over null, which must stay null.
+    return lines.select("series", "latest.*", "since_ns", F.when(left.isNotNull(), F.greatest(left, F.lit(0.0))).alias("days_left"))

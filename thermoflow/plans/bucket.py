@@ -1,4 +1,4 @@
-"""Loading, exporting and expiring the point bucket.
+"""Loading, exporting and expiring the point bucket, and the battery forecast from its points.
 
 Query functions take ``(spark, folder)`` and read ``metric_lines`` and
 ``point_store`` from ``folder``.  ``run_line_protocol_load`` and
@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoflow.operators.reports import battery_forecast
 from thermoflow.schemas import POINT_COLUMNS
 from thermoflow.sinks import bucket as B
 from thermoflow.sources.line_protocol import parse_lines, points_from_lines, rejected_lines
@@ -57,6 +58,11 @@ def retention_job(
     return B.retained(read_table(spark, folder, "point_store"), now - retention).select(*POINT_COLUMNS)
 
 
+def battery_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The days until each sensor's battery runs empty."""
+    return battery_forecast(read_table(spark, folder, "point_store"))
+
+
 def run_line_protocol_load(spark: SparkSession, lines: DataFrame, table: str, quarantine_path: str) -> int:
     """Load landed line-protocol lines into the bucket table ``table``.
 

@@ -15,7 +15,7 @@ from thermoflow.operators.averages import window_start
 from thermoflow.operators.changes import flag_changes
 from thermoflow.operators.polls import mark_skipped
 from thermoflow.operators.polls import select_sensors as select_sensors_op
-from thermoflow.operators.reports import outages
+from thermoflow.operators.reports import outages, temperature_spikes
 from thermoflow.sinks.statsd import gauge_lines
 from thermoflow.sinks.topic import encode_records, publish_batch
 from thermoflow.sources.device import distinct_polls, parse_responses, usable
@@ -287,3 +287,8 @@ def publish_recovered_readings(spark: SparkSession, folder: str, out: str, boots
 def sensor_outage_report(spark: SparkSession, folder: str) -> DataFrame:
     """When each sensor gave no usable temperature, for how many polls and why."""
     return outages(parsed_polls(spark, folder))
+
+
+def temperature_spike_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls whose temperature is far from those of the same sensor around them, with the value expected there."""
+    return temperature_spikes(parsed_polls(spark, folder))
