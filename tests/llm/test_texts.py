@@ -191,6 +191,30 @@ def test_contexts_of_known_data_lead_to_new_identifiers_and_are_masked(spark):
     assert personal_data.mask_documents(docs.limit(0)).count() == 0
 
 
+def test_overlapping_spans_are_masked_together(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcé😀 ") for _ in range(3000))
+    data = [(text, [])]
+    for count in (1, 5, 64, 65, 300):
+        starts = sorted(rng.randrange(2900) for _ in range(count))
+        data.append((text, [(start, rng.randrange(4), start + rng.choice([1, 3, 9, 90]), rng.choice(["email", "ip"])) for start in starts]))
+    frame = spark.createDataFrame(data, "text string, spans array<struct<start: int, rank: int, end: int, kind: string>>")
+    for r in frame.select("*", personal_data.mask(F.col("text"), F.col("spans")).alias("masked")).collect():
+        expected, end = "", 0
+        for span in r.spans:
+            if span.start >= end:
+                expected += r.text[end : span.start] + f"[{span.kind.upper()}]"
+            end = max(end, span.end)
+        assert r.masked == expected + r.text[end:]
+
+
+def test_a_text_full_of_personal_data_is_masked(spark):
+    # Made-up addresses.
+    text = " ".join(f"user{i}@mail.example" for i in range(100_000))
+    masked = personal_data.mask_documents(rows(spark, [text])).first().text
+    assert masked == " ".join(["[EMAIL]"] * 100_000)
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

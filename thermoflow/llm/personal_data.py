@@ -177,20 +177,34 @@ def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; spans that overlap are replaced together."""
     none = F.array().cast("array<struct<start: int, end: int, kind: string>>")
 
-    def merge(done: Column, span: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        one = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind"))
-        overlaps = (F.size(done) > 0) & (span["start"] < last["end"])
-        return F.when(overlaps, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(wider))).otherwise(F.concat(done, F.array(one)))
-
-    def rebuild(merged: Column) -> Column:
-        before = lambda i: F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0)
-        kept = F.transform(merged, lambda m, i: F.concat(F.substring(text, before(i) + 1, m["start"] - before(i)), F.lit("["), F.upper(m["kind"]), F.lit("]")))
-        rest = F.substring(text, F.element_at(merged, -1)["end"] + 1, F.length(text))
-        return F.concat(F.array_join(kept, ""), rest)
-
-    return F.when(F.size(spans) > 0, let(F.aggregate(spans, none, merge), rebuild)).otherwise(text)
+    def join(done: Column, more: Column) -> Column:
+        """Two lists of spans without overlaps as one; only the last of ``done`` can reach into ``more``."""
+        last = F.element_at(done, -1)
+        inside = F.filter(more, lambda span: span["start"] < last["end"])
+        wider = last.withField("end", F.greatest(last["end"], F.element_at(inside, -1)["end"]))
+        rest = F.slice(more, F.size(inside) + 1, F.size(more))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(wider), rest)
+        return F.when(F.size(done) == 0, more).when(F.get(more, F.lit(0))["start"] < last["end"], joined).otherwise(F.concat(done, more))
+
+    def add(done: Column, span: Column) -> Column:
+        return join(done, F.array(F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))))
+
+    def rebuild(piece: Column, spans: Column, origin: Column) -> Column:
+        """``piece`` of the text, which begins at ``origin`` and ends with the last of ``spans``, masked."""
+        before = lambda i: F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(origin)
+        kept = lambda m, i: F.substring(piece, before(i) - origin + 1, m["start"] - before(i))
+        return F.array_join(F.transform(spans, lambda m, i: F.concat(kept(m, i), F.lit("["), F.upper(m["kind"]), F.lit("]"))), "")
+
+    def rebuild_blocks(blocks: Column) -> Column:
+        # A substring is counted off from the start of its text, so each block of spans gets a short text of its own.
+        end = lambda block: F.element_at(block, -1)["end"]
+        origin = lambda i: F.when(i > 0, end(F.get(blocks, i - 1))).otherwise(0)
+        piece = lambda block, i: F.substring(text, origin(i) + 1, end(block) - origin(i))
+        masked = F.transform(blocks, lambda block, i: let(piece(block, i), lambda own: rebuild(own, block, origin(i))))
+        return F.concat(F.array_join(masked, ""), F.substring(text, end(F.element_at(blocks, -1)) + 1, F.length(text)))
+
+    merged = F.aggregate(F.transform(_blocks(spans), lambda block: F.aggregate(block, none, add)), none, join)
+    return F.when(F.size(spans) > 0, let(merged, lambda found: let(_blocks(found), rebuild_blocks))).otherwise(text)
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:
