@@ -105,6 +105,15 @@ def test_merges_build_every_token_from_its_bytes():
     assert all([x.value for x in model.tokenize(t.removesuffix(packing.WORD_END))] == [t] for t in whole)
 
 
+def test_a_tokenizer_keeps_few_runs_of_a_long_input_and_the_frequent_ones():
+    tokenizer = packing.WordTokenizer(packing.vocabulary_path())
+    for part in range(12):
+        # Made-up words: one in every text and 50,000 that never come again.
+        list(tokenizer.encode_all([" ".join(["often", *(f"w{part}x{i}" for i in range(50_000))])]))
+        assert "often" in tokenizer.known
+    assert len(tokenizer.known) <= 350_000
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(64), packing.Limits(64, 3, 64), packing.Limits(64, 8, 20)])
 def test_packing_keeps_every_token_once_and_the_limits(limits):
     rng = random.Random(5)

@@ -37,6 +37,10 @@ END_TOKEN = 1
 ID_BYTES = 4
 
 BLOCK_CHARACTERS = 1 << 20
+# Runs whose ids a Python worker keeps, beside those of the block at hand: some 50 MB.
+REMEMBERED_RUNS = 250_000
+# Rows of a batch whose texts are Python strings at the same time.
+ROWS_AT_ONCE = 1000
 WORD_END = "</w>"
 # Characters that no normalization changes but for their case, and the
 # vocabulary's split pattern as it reads for them.
@@ -67,7 +71,7 @@ class WordTokenizer:
     holds for merges that were learned together and is part of the tests.
     """
 
-    def __init__(self, vocabulary_path: str, remember: int = 800_000):
+    def __init__(self, vocabulary_path: str, remember: int = REMEMBERED_RUNS):
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.remember = remember
@@ -98,9 +102,11 @@ class WordTokenizer:
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
+        needed = set().union(*block)
         if len(self.known) > self.remember:
-            self.known.clear()
-        self.learn(list(set().union(*block).difference(self.known)))
+            # Workers outlive their tasks, and so do these.  Frequent runs are in nearly every block and stay.
+            self.known = {run: self.known[run] for run in needed if run in self.known}
+        self.learn(list(needed.difference(self.known)))
         for runs in block:
             yield b"".join(map(self.known.__getitem__, runs))
 
@@ -239,8 +245,9 @@ def pack_texts(docs: DataFrame, vocabulary_path: str, limits: Limits = Limits(),
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         tokenizer = load(vocabulary_path)
         end = END_TOKEN.to_bytes(ID_BYTES, "little")
-        for batch in batches:
-            doc_ids, texts, first_losses = (batch.column(i).to_pylist() for i in range(3))
+        parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for part in parts:
+            doc_ids, texts, first_losses = (part.column(i).to_pylist() for i in range(3))
             for doc_id, ids, first_loss in zip(doc_ids, tokenizer.encode_all([t or "" for t in texts]), first_losses):
                 length = len(ids) // ID_BYTES + 1
                 yield Piece(doc_id, 0, length, ids + end, length, first_loss)
